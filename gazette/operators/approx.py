@@ -76,3 +76,16 @@ def top_requested(requests: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.desc("requests"), F.asc("article_id")).limit(k)
     w = Window.orderBy(F.desc("requests"), F.asc("article_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "article_id", "requests")
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+TOP_REQUESTED_ARTICLES_SQL = r"""
+WITH r AS (SELECT DISTINCT seq,
+             CASE WHEN regexp_matches(regexp_replace(params['id'], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+                  THEN TRY_CAST(regexp_replace(params['id'], '^\s+|\s+$', '', 'g') AS BIGINT) END AS article_id
+           FROM raw_requests),
+c AS (SELECT article_id, count(*) AS requests FROM r WHERE article_id IS NOT NULL GROUP BY article_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, article_id) AS INTEGER) AS rank, article_id, requests
+FROM c ORDER BY requests DESC, article_id LIMIT 10
+"""

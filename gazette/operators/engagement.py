@@ -60,3 +60,36 @@ def self_votes(articles: DataFrame, reactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("vote") == LIKE).alias("like_rows"),
         F.count_if(F.col("vote") == DISLIKE).alias("dislike_rows"))
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+AUTHOR_ENGAGEMENT_SQL = """
+SELECT au.author,
+  (SELECT count(*) FROM articles a WHERE a.author = au.author) AS articles,
+  (SELECT count(*) FROM reactions r JOIN articles a ON a.article_id = r.article_id
+    WHERE a.author = au.author AND r.vote = 1) AS likes,
+  (SELECT count(*) FROM reactions r JOIN articles a ON a.article_id = r.article_id
+    WHERE a.author = au.author AND r.vote = -1) AS dislikes,
+  (SELECT count(DISTINCT r.username) FROM reactions r JOIN articles a ON a.article_id = r.article_id
+    WHERE a.author = au.author AND r.vote IN (1, -1)) AS voters
+FROM (SELECT DISTINCT author FROM articles) au
+"""
+
+VOTER_ACTIVITY_SQL = """
+SELECT u.username,
+  (SELECT count(*) FROM reactions r WHERE r.username = u.username AND r.vote = 1) AS likes_given,
+  (SELECT count(*) FROM reactions r WHERE r.username = u.username AND r.vote = -1) AS dislikes_given,
+  (SELECT count(DISTINCT r.article_id) FROM reactions r WHERE r.username = u.username) AS articles,
+  (SELECT count(*) FROM reactions r WHERE r.username = u.username
+     AND r.article_id NOT IN (SELECT article_id FROM articles)) AS orphan_rows
+FROM (SELECT DISTINCT username FROM reactions) u
+"""
+
+SELF_VOTES_SQL = """
+SELECT r.article_id, r.username, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE r.vote = 1) AS BIGINT) AS like_rows,
+       CAST(count(*) FILTER (WHERE r.vote = -1) AS BIGINT) AS dislike_rows
+FROM reactions r JOIN articles a ON a.article_id = r.article_id AND a.author = r.username
+GROUP BY r.article_id, r.username
+"""

@@ -46,3 +46,28 @@ def current_votes(commands: DataFrame, reactions: DataFrame) -> DataFrame:
     rows = F.coalesce("g.existing_rows", F.lit(0)).cast("bigint")
     return joined.select("p.article_id", "p.username", rows.alias("existing_rows"),
                          F.when(rows == 1, F.col("g.one_vote")).cast("int").alias("existing_vote"))
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+ARTICLES_WITH_REACTIONS_SQL = """
+SELECT a.article_id, a.published_at, a.content, a.author, r.username, r.vote
+FROM articles a LEFT JOIN reactions r ON r.article_id = a.article_id
+"""
+
+LIVE_REACTIONS_SQL = """
+SELECT r.article_id, r.username, r.vote FROM reactions r
+WHERE EXISTS (SELECT 1 FROM articles a WHERE a.article_id = r.article_id)
+"""
+
+# The decoded target id of a logged request, in DuckDB.
+PARSED_ID_SQL = r"""CASE WHEN regexp_matches(regexp_replace(params['id'], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+ THEN TRY_CAST(regexp_replace(params['id'], '^\s+|\s+$', '', 'g') AS BIGINT) END"""
+
+CHECK_TARGETS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, {PARSED_ID_SQL} AS article_id FROM raw_requests
+           WHERE coalesce(map_contains(params, 'id'), false))
+SELECT seq, article_id,
+       coalesce(EXISTS (SELECT 1 FROM articles a WHERE a.article_id = r.article_id), false) AS found
+FROM r
+"""

@@ -75,3 +75,35 @@ def duplicate_content_articles(articles: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("group_size")) \
         .where(F.col("group_size") >= 2)
     return keyed.join(groups, "digest").select("article_id", "group_id", "group_size")
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+DEDUPE_REACTIONS_SQL = """
+SELECT article_id, username, max(vote) AS vote FROM reactions
+GROUP BY article_id, username
+HAVING count(DISTINCT coalesce(CAST(vote AS VARCHAR), 'null')) = 1
+"""
+
+REACTION_ANOMALIES_SQL = """
+WITH p AS (
+  SELECT article_id, username, count(*) AS n,
+         count(*) FILTER (WHERE vote IS NULL OR vote NOT IN (1, -1)) AS bad
+  FROM reactions GROUP BY article_id, username)
+SELECT article_id, username, 'repeated' AS issue, n AS rows FROM p WHERE n >= 2
+UNION ALL
+SELECT article_id, username, 'orphan', n FROM p
+WHERE NOT EXISTS (SELECT 1 FROM articles a WHERE a.article_id = p.article_id)
+UNION ALL
+SELECT article_id, username, 'bad_vote', bad FROM p WHERE bad > 0
+UNION ALL
+SELECT article_id, username, 'unknown_voter', n FROM p
+WHERE NOT EXISTS (SELECT 1 FROM accounts c WHERE c.username = p.username)
+"""
+
+AUTHOR_ANOMALIES_SQL = """
+SELECT a.article_id, a.author,
+  (SELECT min(c.username) FROM accounts c WHERE lower(c.username) = lower(a.author)) AS case_match
+FROM articles a
+WHERE NOT EXISTS (SELECT 1 FROM accounts c WHERE c.username = a.author)
+"""

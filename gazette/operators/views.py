@@ -141,3 +141,64 @@ def view_for_role(articles: DataFrame, reactions: DataFrame, role: str | None, i
         return moderator_feed(articles, reactions) if ids is None else moderator_detail(articles, reactions, ids)
     view = publisher_feed(articles, reactions) if ids is None else publisher_detail(articles, reactions, ids)
     return view if role == "publisher" else view.where(F.lit(False))
+
+
+# ---- reference SQL (DuckDB dialect) over tables named articles, reactions, raw_requests ----
+# Written with correlated subqueries, deliberately unlike the DataFrame plans above.
+
+LOG_IDS_SQL = r"""
+SELECT DISTINCT TRY_CAST(t AS BIGINT) AS article_id
+FROM (SELECT regexp_replace(params['id'], '^\s+|\s+$', '', 'g') AS t FROM raw_requests)
+WHERE regexp_matches(t, '^[+-]?[0-9]+$') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+"""
+
+PUBLIC_FEED_SQL = "SELECT article_id, published_at, content, author FROM articles"
+
+PUBLIC_DETAIL_SQL = f"""
+SELECT article_id, published_at, content, author FROM articles
+WHERE article_id IN ({LOG_IDS_SQL})
+"""
+
+PUBLISHER_FEED_SQL = """
+SELECT a.article_id, a.published_at, a.content, a.author,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes
+FROM articles a
+"""
+
+MODERATOR_FEED_SQL = """
+SELECT a.article_id, a.published_at, a.content, a.author,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes,
+  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
+     FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS disliked_by,
+  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
+     FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS liked_by
+FROM articles a
+"""
+
+PUBLISHER_DETAIL_SQL = f"SELECT * FROM ({PUBLISHER_FEED_SQL}) WHERE article_id IN ({LOG_IDS_SQL})"
+
+MODERATOR_DETAIL_SQL = f"SELECT * FROM ({MODERATOR_FEED_SQL}) WHERE article_id IN ({LOG_IDS_SQL})"
+
+ARTICLE_VOTE_COUNTS_SQL = """
+SELECT a.article_id,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
+  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes
+FROM articles a
+"""
+
+VOTE_COUNTS_SQL = """
+SELECT article_id, CAST(count(*) FILTER (WHERE vote = 1) AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE vote = -1) AS BIGINT) AS dislikes
+FROM reactions GROUP BY article_id
+"""
+
+VOTER_LISTS_SQL = """
+SELECT ids.article_id,
+  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
+     FROM reactions r WHERE r.article_id = ids.article_id AND r.vote = 1) AS liked_by,
+  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
+     FROM reactions r WHERE r.article_id = ids.article_id AND r.vote = -1) AS disliked_by
+FROM (SELECT DISTINCT article_id FROM reactions) ids
+"""

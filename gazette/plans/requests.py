@@ -204,3 +204,20 @@ def dedupe_request_log(raw_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad_seqs = per_seq.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("seq")
     quarantine = raw_requests.join(bad_seqs, "seq", "left_semi")
     return clean.select(*RAW_COLUMNS), quarantine.select(*RAW_COLUMNS)
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+DEDUPE_REQUEST_LOG_SQL = """
+SELECT DISTINCT ON (seq) seq, ts, received_at, method, auth_header, params, body
+FROM raw_requests ORDER BY seq
+"""
+
+DECODE_VOTES_SQL = """
+WITH r AS (SELECT DISTINCT seq, method,
+                  coalesce(map_contains(params, 'like'), false) AS l,
+                  coalesce(map_contains(params, 'dislike'), false) AS d
+           FROM raw_requests)
+SELECT seq, CASE WHEN l AND NOT d THEN 1 WHEN d AND NOT l THEN -1 END AS vote, l <> d AS flags_valid
+FROM r WHERE method = 'PATCH'
+"""
