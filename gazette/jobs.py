@@ -381,3 +381,71 @@ def orphaned_votes_after_replay(spark, tables_dir):
 def feed_changes(spark, tables_dir):
     r = _replay(spark, tables_dir)
     return reports.feed_changes(r.articles, r.reactions, r.final_articles(), r.final_reactions())
+
+
+# ---- streaming ------------------------------------------------------------------------
+# Each job streams the tables folder's raw_requests file to completion
+# (availableNow) with a fresh checkpoint and returns what the stream wrote.
+
+def _stream_dirs(spark, label):
+    base = new_work_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint", base
+
+
+def stream_dedupe_requests(spark, tables_dir):
+    from gazette.streaming import log_stream
+    out, ck, _ = _stream_dirs(spark, "stream-dedupe")
+    log_stream.stream_dedupe(spark, tables_dir, out, ck, file_glob="raw_requests.parquet").awaitTermination()
+    return spark.read.schema(tb.schemas.RAW_REQUESTS).parquet(out)
+
+
+def stream_decode_requests(spark, tables_dir):
+    from gazette.streaming import log_stream
+    out, ck, _ = _stream_dirs(spark, "stream-decode")
+    log_stream.stream_decode(spark, tables_dir, out, ck, signing_key(spark),
+                             file_glob="raw_requests.parquet").awaitTermination()
+    return spark.read.schema(tb.schemas.REQUESTS).parquet(out)
+
+
+def stream_token_audit(spark, tables_dir):
+    from gazette.streaming import log_stream
+    out, ck, _ = _stream_dirs(spark, "stream-audit")
+    log_stream.stream_token_audit(spark, tables_dir, out, ck, signing_key(spark),
+                                  file_glob="raw_requests.parquet").awaitTermination()
+    return spark.read.schema("seq BIGINT, auth_state STRING, username STRING, role STRING, exp BIGINT").parquet(out)
+
+
+def run_log_applier(spark, tables_dir):
+    """Stream the whole log through a fresh :class:`LogApplier`; return the applier."""
+    from gazette.streaming.applier import LogApplier, start_applier
+    _, ck, base = _stream_dirs(spark, "stream-apply")
+    t = _t(spark, tables_dir)
+    root = tables_dir.rstrip("/")
+    applier = LogApplier(f"{base}/state", f"{root}/articles.parquet", f"{root}/reactions.parquet",
+                         t.high_water, signing_key(spark))
+    start_applier(spark, applier, tables_dir, ck, file_glob="raw_requests.parquet").awaitTermination()
+    return applier
+
+
+def stream_replay_articles(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).snapshot(spark)[0]
+
+
+def stream_replay_reactions(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).snapshot(spark)[1]
+
+
+def stream_moderator_feed(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).feed(spark)
+
+
+def stream_vote_counts(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).feed(spark).select("article_id", "likes", "dislikes")
+
+
+def stream_request_outcomes(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).outcomes(spark)
+
+
+def stream_hourly_outcomes(spark, tables_dir):
+    return run_log_applier(spark, tables_dir).hourly_counts(spark)
