@@ -449,3 +449,21 @@ def stream_request_outcomes(spark, tables_dir):
 
 def stream_hourly_outcomes(spark, tables_dir):
     return run_log_applier(spark, tables_dir).hourly_counts(spark)
+
+
+# ---- graphs and similarity -----------------------------------------------------------
+
+def voter_graph_components(spark, tables_dir):
+    from gazette.operators.graph import voter_graph_components as components
+    return components(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
+
+
+def near_duplicate_articles(spark, tables_dir):
+    from gazette.operators.similarity import near_duplicate_articles as near_dupes
+    return near_dupes(tb.read_articles(spark, tables_dir))
+
+
+def recommend_articles(spark, tables_dir, k: int = 10):
+    from gazette.operators.recommend import recommend_articles as recommend
+    t = _t(spark, tables_dir)
+    return recommend(t.reactions, t.articles, t.accounts, k)

@@ -29,7 +29,8 @@ class SeqBuckets:
 
     def bucket(self, col: str | Column) -> Column:
         c = F.col(col) if isinstance(col, str) else col
-        return F.floor((c - F.lit(self.low)).cast("decimal(38,0)") / F.lit(self.width)).cast("bigint")
+        wide = c.cast("decimal(38,0)")
+        return F.floor((wide - F.lit(self.low).cast("decimal(38,0)")) / F.lit(self.width)).cast("bigint")
 
     @classmethod
     def of(cls, df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> "SeqBuckets":
@@ -41,7 +42,7 @@ class SeqBuckets:
         if low is None:
             return cls(0, 1)
         buckets = max(1, math.ceil(n / max(1, target)))
-        width = max(1, math.ceil((int(high) - int(low) + 1) / buckets))
+        width = min(2 ** 63 - 1, max(1, math.ceil((int(high) - int(low) + 1) / buckets)))
         return cls(int(low), int(width))
 
 
