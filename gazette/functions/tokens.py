@@ -8,22 +8,20 @@ base64url HMAC-SHA256 of the first two as sent, and the second decodes
 (base64url) to a JSON object whose numeric ``exp`` is not below the
 request's epoch second. Everything else is ``invalid``.
 
-All parsing stays in Spark expressions. Only the HMAC runs in Python (an
-Arrow-batched pandas UDF): the signing key lives in that function's closure,
-so it never appears in a query plan, an ``explain`` or an event log.
+Everything, HMAC included, is a built-in Spark expression. Spark has no
+``hmac`` function, so the signature is the textbook construction from two
+``sha2`` calls over the padded inner and outer keys; those come from a
+one-row broadcast table, so the key never appears in a query plan, an
+``explain`` or an event log.
 """
 
 from __future__ import annotations
 
-import base64
 import hashlib
-import hmac
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gazette.functions.text import strip_space
 
@@ -46,24 +44,28 @@ def signing_key(spark: SparkSession) -> bytes:
     return key.encode("utf-8")
 
 
-def signature_checker(key: bytes | str):
-    """A pandas UDF ``(signing_input, signature) -> bool`` bound to ``key``.
+def key_table(spark: SparkSession, key: bytes | str) -> DataFrame:
+    """A one-row table holding the HMAC-SHA256 inner and outer padded keys.
 
-    Compares in constant time; NULL inputs give NULL.
+    Joined to the log with a broadcast join on a constant column, so the
+    signature is computed by built-in ``sha2`` in generated code while the
+    key stays out of every plan string (a local table's rows are never
+    printed by ``explain`` or written to the event log).
     """
     secret = key.encode("utf-8") if isinstance(key, str) else bytes(key)
+    if len(secret) > 64:
+        secret = hashlib.sha256(secret).digest()
+    block = secret.ljust(64, b"\0")
+    inner = bytearray(b ^ 0x36 for b in block)
+    outer = bytearray(b ^ 0x5C for b in block)
+    return spark.createDataFrame([(0, inner, outer)], "__key_join INT, __ipad BINARY, __opad BINARY")
 
-    @F.pandas_udf(T.BooleanType())
-    def signature_matches(signing_input: pd.Series, signature: pd.Series) -> pd.Series:
-        def check(msg, sig):
-            if not isinstance(msg, str) or not isinstance(sig, str):
-                return None
-            mac = hmac.new(secret, msg.encode("utf-8"), hashlib.sha256).digest()
-            expected = base64.urlsafe_b64encode(mac).rstrip(b"=")
-            return hmac.compare_digest(expected, sig.encode("utf-8", "surrogatepass"))
-        return pd.Series([check(m, s) for m, s in zip(signing_input, signature)], dtype="object")
 
-    return signature_matches
+def hmac_sha256_base64url(message: Column, ipad: Column, opad: Column) -> Column:
+    """Unpadded base64url of HMAC-SHA256(key, UTF-8 ``message``), from the padded keys."""
+    inner = F.unhex(F.sha2(F.concat(ipad, F.encode(message, "UTF-8")), 256))
+    mac = F.unhex(F.sha2(F.concat(opad, inner), 256))
+    return F.regexp_replace(F.translate(F.base64(mac), "+/", "-_"), "=+$", "")
 
 
 def base64url_decode(segment: Column) -> Column:
@@ -90,10 +92,10 @@ def with_token_columns(df: DataFrame, header_col: str, ts_col: str, key: bytes |
     ``no_bearer``, ``malformed``, ``bad_signature``, ``no_exp``,
     ``expired``).
 
-    The work is staged: parsing first, then the signature check. The check
-    is declared non-deterministic only to stop the optimizer from pushing
-    later filters through it; that keeps each row's JSON parse and HMAC to
-    a single evaluation instead of copying them into every filter.
+    The work is staged: parsing (including the single JSON parse of the
+    claims) happens before the key join, so later filters that the
+    optimizer pushes down refer to the parsed columns instead of copying
+    the parse into every filter.
     """
     header = strip_space(F.col(header_col))
     anonymous = header.isNull() | (header == "")
@@ -113,12 +115,14 @@ def with_token_columns(df: DataFrame, header_col: str, ts_col: str, key: bytes |
         "*",
         F.try_parse_json(F.when(F.col("__three"), F.col("__payload").cast("string"))).alias("__claims"),
     )
-    checker = signature_checker(key).asNondeterministic()
     three = F.col("__three")
-    signed = parsed.select(
+    keyed = parsed.withColumn("__key_join", F.lit(0)).join(
+        F.broadcast(key_table(df.sparkSession, key)), "__key_join")
+    expected = hmac_sha256_base64url(
+        F.concat_ws(".", F.get(F.col("__parts"), 0), F.get(F.col("__parts"), 1)), F.col("__ipad"), F.col("__opad"))
+    signed = keyed.select(
         "*",
-        checker(F.when(three, F.concat_ws(".", F.get(F.col("__parts"), 0), F.get(F.col("__parts"), 1))),
-                F.when(three, F.get(F.col("__parts"), 2))).alias("__signed"),
+        F.when(three, expected == F.get(F.col("__parts"), 2)).alias("__signed"),
         F.schema_of_variant("__claims").alias("__claims_type"),
         _json_type(F.col("__claims"), "$.exp").alias("__exp_type"),
         F.try_variant_get("__claims", "$.exp", "double").alias("__exp_value"),

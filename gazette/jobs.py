@@ -44,12 +44,13 @@ def _median_seq(raw_requests: DataFrame) -> int:
     return int(raw_requests.agg(F.percentile_approx("seq", 0.5, 10_000)).first()[0])
 
 
-def _replay(spark: SparkSession, tables_dir: str, upto: int | None = None) -> rp.Replay:
+def _replay(spark: SparkSession, tables_dir: str, upto: int | None = None, single_use: bool = False) -> rp.Replay:
+    """Judge the log; ``single_use`` when only one output is read from the judged log."""
     t = _t(spark, tables_dir)
     req = rq.decode_requests(t.raw_requests, signing_key(spark))
     if upto is not None:
         req = req.where(F.col("seq") <= F.lit(upto))
-    return rp.judge_log(req, t.articles, t.high_water, t.reactions)
+    return rp.judge_log(req, t.articles, t.high_water, t.reactions, materialise_judged=not single_use)
 
 
 # ---- views ------------------------------------------------------------------
@@ -294,7 +295,7 @@ def owner_delete(spark, tables_dir):
 # ---- replay of the whole log -------------------------------------------------------
 
 def request_outcomes(spark, tables_dir):
-    return _replay(spark, tables_dir).outcomes()
+    return _replay(spark, tables_dir, single_use=True).outcomes()
 
 
 def replay_log(spark, tables_dir) -> str:
@@ -338,7 +339,7 @@ def articles_as_of(spark, tables_dir, upto: int | None = None):
 
 
 def article_lifetimes(spark, tables_dir):
-    return reports.article_lifetimes(_replay(spark, tables_dir))
+    return reports.article_lifetimes(_replay(spark, tables_dir, single_use=True))
 
 
 def write_receipts(spark, tables_dir):
@@ -354,23 +355,23 @@ def content_edit_history(spark, tables_dir):
 
 
 def publisher_activity_daily(spark, tables_dir):
-    return reports.publisher_activity_daily(_replay(spark, tables_dir))
+    return reports.publisher_activity_daily(_replay(spark, tables_dir, single_use=True))
 
 
 def moderator_actions(spark, tables_dir):
-    return reports.moderator_actions(_replay(spark, tables_dir))
+    return reports.moderator_actions(_replay(spark, tables_dir, single_use=True))
 
 
 def daily_article_engagement(spark, tables_dir):
-    return reports.daily_article_engagement(_replay(spark, tables_dir))
+    return reports.daily_article_engagement(_replay(spark, tables_dir, single_use=True))
 
 
 def hourly_outcome_counts(spark, tables_dir):
-    return reports.hourly_outcome_counts(_replay(spark, tables_dir).judged)
+    return reports.hourly_outcome_counts(_replay(spark, tables_dir, single_use=True).judged)
 
 
 def caller_outcome_summary(spark, tables_dir):
-    return reports.caller_outcome_summary(_replay(spark, tables_dir))
+    return reports.caller_outcome_summary(_replay(spark, tables_dir, single_use=True))
 
 
 def orphaned_votes_after_replay(spark, tables_dir):

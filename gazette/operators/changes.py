@@ -15,6 +15,7 @@ from gazette.functions.requests import vote_from_flags
 from gazette.operators.ordered import SeqBuckets, dense_rank_by
 from gazette.plans.replay import whole_second
 from gazette.schemas import ARTICLE_COLUMNS, REACTION_COLUMNS
+from gazette.session import cut_lineage
 
 
 def _valid_role(role: str) -> Column:
@@ -70,7 +71,8 @@ def upsert_votes(reactions: DataFrame, articles: DataFrame, requests: DataFrame)
     row holding the last vote; pairs with two or more keep them and gain one
     row per vote. Untouched rows stay as given.
     """
-    cmds = vote_commands(requests, articles)
+    # The accepted commands feed two branches; materialise that (small) set once.
+    cmds = cut_lineage(vote_commands(requests, articles), "vote-commands")
     last = cmds.groupBy("article_id", "username").agg(F.max_by("vote", "seq").alias("last_vote"))
     given = reactions.groupBy("article_id", "username").agg(F.count(F.lit(1)).alias("given_rows"))
     on = ["article_id", "username"]

@@ -184,8 +184,14 @@ class Replay:
 
 def judge_log(requests: DataFrame, articles: DataFrame, high_water: int,
               reactions: DataFrame | None = None, buckets: SeqBuckets | None = None,
-              materialise: bool = True) -> Replay:
-    """Judge every decoded request against the article state at its seq."""
+              materialise: bool = True, materialise_judged: bool | None = None) -> Replay:
+    """Judge every decoded request against the article state at its seq.
+
+    ``materialise`` writes the decoded log and the lifetimes once to the
+    shared folder (both feed several branches); ``materialise_judged``
+    (default: same as ``materialise``) does the same for the judged log,
+    worth it when several outputs are derived from it.
+    """
     req = cut_lineage(requests) if materialise else requests
     buckets = buckets or SeqBuckets.of(req, "seq")
     valid = _is("auth_state", "valid")
@@ -214,22 +220,29 @@ def judge_log(requests: DataFrame, articles: DataFrame, high_water: int,
         lifetimes = cut_lineage(lifetimes)
 
     # Live-article count before each publisher list request (the one rule needing it).
+    # When some given article is never deleted, something is live at every
+    # position and the prefix sum is skipped (an exact shortcut).
     probe_cond = (method == "GET") & valid & is_pub & ~F.col("has_id")
-    given_count = articles.agg(F.count(F.lit(1)).cast("bigint").alias("delta")) \
-        .select(F.lit(buckets.low - 1).cast("bigint").alias("seq"), "delta", F.lit(False).alias("probe"))
-    events = (given_count
-              .unionByName(lifetimes.where(F.col("born_seq").isNotNull())
-                           .select(F.col("born_seq").alias("seq"), F.lit(1).cast("bigint").alias("delta"),
-                                   F.lit(False).alias("probe")))
-              .unionByName(lifetimes.where(F.col("died_seq").isNotNull())
-                           .select(F.col("died_seq").alias("seq"), F.lit(-1).cast("bigint").alias("delta"),
-                                   F.lit(False).alias("probe")))
-              .unionByName(req.where(probe_cond).select("seq", F.lit(0).cast("bigint").alias("delta"),
-                                                        F.lit(True).alias("probe"))))
-    live_counts = keyed_prefix(events, [], "seq", buckets, sums={"live_count": F.col("delta")}) \
-        .where("probe").select("seq", (F.col("live_count") <= 0).alias("nothing_live"), F.lit(None).cast("bigint").alias("new_id"))
-    side = live_counts.unionByName(
-        creates.select("seq", F.lit(None).cast("boolean").alias("nothing_live"), "new_id"))
+    survivor = lifetimes.where(F.col("born_seq").isNull() & F.col("died_seq").isNull()).limit(1).count() > 0
+    creates_side = creates.select("seq", F.lit(None).cast("boolean").alias("nothing_live"), "new_id")
+    if survivor:
+        side = creates_side
+    else:
+        given_count = articles.agg(F.count(F.lit(1)).cast("bigint").alias("delta")) \
+            .select(F.lit(buckets.low - 1).cast("bigint").alias("seq"), "delta", F.lit(False).alias("probe"))
+        events = (given_count
+                  .unionByName(lifetimes.where(F.col("born_seq").isNotNull())
+                               .select(F.col("born_seq").alias("seq"), F.lit(1).cast("bigint").alias("delta"),
+                                       F.lit(False).alias("probe")))
+                  .unionByName(lifetimes.where(F.col("died_seq").isNotNull())
+                               .select(F.col("died_seq").alias("seq"), F.lit(-1).cast("bigint").alias("delta"),
+                                       F.lit(False).alias("probe")))
+                  .unionByName(req.where(probe_cond).select("seq", F.lit(0).cast("bigint").alias("delta"),
+                                                            F.lit(True).alias("probe"))))
+        live_counts = keyed_prefix(events, [], "seq", buckets, sums={"live_count": F.col("delta")}) \
+            .where("probe").select("seq", (F.col("live_count") <= 0).alias("nothing_live"),
+                                   F.lit(None).cast("bigint").alias("new_id"))
+        side = live_counts.unionByName(creates_side)
 
     target = lifetimes.select("article_id", F.col("author").alias("target_author"), "born_seq", "died_seq",
                               F.lit(True).alias("target_exists"))
@@ -268,7 +281,7 @@ def judge_log(requests: DataFrame, articles: DataFrame, high_water: int,
         F.when(F.col("new_id").isNotNull(), F.col("new_id")).otherwise(F.col("article_id")).alias("target_id"),
         F.col("target_author"), live.alias("target_live"))
     judged = judged.withColumn("status", status_of(F.col("outcome")))
-    if materialise:
+    if materialise if materialise_judged is None else materialise_judged:
         judged = cut_lineage(judged)
     return Replay(judged=judged, lifetimes=lifetimes, articles=articles, reactions=reactions,
                   high_water=high_water, buckets=buckets)

@@ -66,13 +66,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a plan is read by several branches (for example the decoded
     request log feeding outcomes, lifetimes and tables) so the expensive part
-    runs once and a lost executor does not force a recomputation from the raw
-    log.
+    runs once, and a lost executor does not force a recomputation from the
+    raw log. One job writes the table (``Dataset.checkpoint`` on an
+    unpersisted plan would compute it twice), and the copy is columnar, so
+    later filters and projections are pushed into its scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
