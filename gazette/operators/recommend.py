@@ -5,7 +5,7 @@ fitted on one rating per (voter, article) pair: the mean of the pair's
 1/-1 votes. ALS needs integer ids, so voters and articles get dense ids
 from a distributed ranking (no label list is collected to the driver).
 Each publisher then gets the ``k`` best-scored existing articles they have
-not voted on.
+not voted on (all of them when fewer than ``k`` remain).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gazette.operators.ordered import SeqBuckets, keyed_prefix
 from gazette.operators.views import DISLIKE, LIKE
+from gazette.session import cut_lineage
 
 
 def dense_index(values: DataFrame, col: str, out: str) -> DataFrame:
@@ -39,8 +40,19 @@ def recommend_articles(reactions: DataFrame, articles: DataFrame, accounts: Data
                 coldStartStrategy="drop", seed=seed, checkpointInterval=5).fit(train)
     publishers = accounts.where(F.col("role") == "publisher").select("username").join(users, "username")
     seen = train.select("uid", "iid")
-    # Ask for more than k so that k unseen articles remain for most publishers.
-    recs = model.recommendForUserSubset(publishers.select("uid"), 3 * k)
+    # A publisher's best k + (articles they voted on) scores always hold k unseen
+    # articles, or every unseen one. Publishers are asked in tiers of doubling
+    # list length so that heavy voters do not lengthen everyone's list.
+    tiered = (publishers.join(seen.groupBy("uid").agg(F.count(F.lit(1)).alias("n_seen")), "uid")
+              .select("uid", F.ceil(F.log2((F.col("n_seen") + k) / k)).cast("int").alias("tier")))
+    tiered = cut_lineage(tiered, "recommend-tiers")
+    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
+    recs = None
+    for t in tiers:
+        part = model.recommendForUserSubset(tiered.where(F.col("tier") == t).select("uid"), k * 2 ** t)
+        recs = part if recs is None else recs.unionByName(part)
+    if recs is None:
+        return train.sparkSession.createDataFrame([], "username string, rank int, article_id bigint, score float")
     flat = recs.select("uid", F.explode("recommendations").alias("r")).select(
         "uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score"))
     unseen = flat.join(seen, ["uid", "iid"], "left_anti")

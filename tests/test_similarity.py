@@ -185,3 +185,22 @@ def test_recommendations_recover_held_out_likes(spark):
     assert in_group / total >= 0.8
     # Random picks among a publisher's ~66 unseen articles would hit a held-out like ~6% of the time.
     assert hits / total >= 0.25
+
+
+def test_heavy_publisher_gets_every_remaining_article(spark):
+    # Made up for the test: one publisher has voted on all but three of 200 articles,
+    # another on all but twelve; each still gets min(k, unseen) suggestions.
+    rng = random.Random(3)
+    ids = list(range(1, 201))
+    arts = [(a, T0, f"article {a}", "writer") for a in ids]
+    accounts = [("heavy", "publisher", None), ("wide", "publisher", None)] + [(f"v{i}", "user", None) for i in range(40)]
+    reacts = [(a, "heavy", 1 if a % 2 else -1) for a in ids[3:]]
+    reacts += [(a, "wide", 1) for a in ids[:-12]]
+    for i in range(40):
+        reacts += [(a, f"v{i}", rng.choice((1, -1))) for a in rng.sample(ids, 30)]
+    got = recommend_articles(spark.createDataFrame(reacts, REACTIONS), spark.createDataFrame(arts, ARTICLES),
+                             spark.createDataFrame(accounts, ACCOUNTS), 5).collect()
+    heavy = sorted(r["article_id"] for r in got if r["username"] == "heavy")
+    wide = [r for r in got if r["username"] == "wide"]
+    assert heavy == [1, 2, 3]
+    assert len(wide) == 5 and all(r["article_id"] > 188 for r in wide)
