@@ -35,9 +35,10 @@ def shingle_sets(articles: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         "article_id",
         F.filter(F.split(F.lower(normalize(F.col("content"))), r"(?U)\s+"), lambda w: w != "").alias("words"))
     # The guard keeps the expression safe wherever the optimizer places the size filter.
+    # Each shingle is hashed from its words directly, with no joined string per position.
     shingles = F.when(F.size("words") >= width, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("words") - (width - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.array_join(F.slice("words", i, width), " "))))
+        F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))),
+        lambda i: F.xxhash64(*[F.get(F.col("words"), i + j) for j in range(width)])))
     return (words.where(F.size("words") >= width)
             .select("article_id", F.array_sort(F.array_distinct(shingles)).alias("shingles")))
 
