@@ -374,6 +374,15 @@ def caller_outcome_summary(spark, tables_dir):
     return reports.caller_outcome_summary(_replay(spark, tables_dir, single_use=True))
 
 
+def vote_flip_rate_daily(spark, tables_dir):
+    return reports.vote_flip_rate_daily(_replay(spark, tables_dir, single_use=True))
+
+
+def request_latency_by_outcome(spark, tables_dir):
+    judged = _replay(spark, tables_dir, single_use=True).judged
+    return reports.request_latency_by_outcome(judged, rq.distinct_log(tb.read_raw_requests(spark, tables_dir)))
+
+
 def orphaned_votes_after_replay(spark, tables_dir):
     r = _replay(spark, tables_dir)
     return reports.orphaned_votes_after_replay(r, r.final_articles(), r.final_reactions())

@@ -84,3 +84,57 @@ def feed_changes(articles: DataFrame, reactions: DataFrame,
               .when(same, "same").otherwise("changed"))
     return j.select("article_id", status.alias("status"), "before_likes", "before_dislikes",
                     "after_likes", "after_dislikes")
+
+
+def vote_flip_rate_daily(replay: Replay) -> DataFrame:
+    """Per calendar day: accepted votes split by what they did to the voter's earlier vote.
+
+    ``first_votes`` found no earlier row for the (article, voter) pair,
+    ``repeated_votes`` restated the earlier vote, ``flipped_votes`` reversed
+    its sign, and ``other_votes`` met an unclear earlier state (several rows
+    for the pair, or a stored value other than 1 or -1). A high
+    ``flip_rate`` on a day points at vote manipulation or a misbehaving
+    client. Partial counts are combined map-side, so a busy day costs no
+    single task more than its share of partitions.
+    """
+    changes = replay.vote_changes()
+    prev, new = F.col("previous_vote"), F.col("new_vote")
+    first = F.col("prior_rows") == 0
+    repeated = F.coalesce(prev == new, F.lit(False))
+    flipped = F.coalesce(prev == -new, F.lit(False))
+    daily = changes.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("accepted_votes"),
+        F.count_if(first).alias("first_votes"),
+        F.count_if(repeated).alias("repeated_votes"),
+        F.count_if(flipped).alias("flipped_votes"))
+    return daily.select(
+        "day", "accepted_votes", "first_votes", "repeated_votes", "flipped_votes",
+        (F.col("accepted_votes") - F.col("first_votes") - F.col("repeated_votes") - F.col("flipped_votes"))
+        .alias("other_votes"),
+        (F.col("flipped_votes") / F.col("accepted_votes")).alias("flip_rate"))
+
+
+LATENCY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def request_latency_by_outcome(judged: DataFrame, arrivals: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (hour of ts, outcome): how long requests took to reach the log.
+
+    ``arrivals`` has one ``received_at`` per ``seq``. Latency is
+    ``received_at - ts`` in seconds (negative when the clocks disagree);
+    requests missing either time count in ``requests`` but not in the
+    latency columns. Quantiles come from ``percentile_approx``, whose
+    sketches merge map-side (rank error at most 1/``accuracy`` of the group),
+    so a hot hour is never gathered whole into one task.
+    """
+    lat = judged.select("seq", "ts", "outcome").join(arrivals.select("seq", "received_at"), "seq", "left")
+    secs = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / F.lit(1e6)
+    per_hour = lat.groupBy(whole_hour(F.col("ts")).alias("hour"), "outcome").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(secs).alias("timed_requests"),
+        F.percentile_approx(secs, list(LATENCY_QUANTILES), accuracy).alias("q"),
+        F.max(secs).alias("max_seconds"))
+    return per_hour.select(
+        "hour", "outcome", "requests", "timed_requests",
+        *[F.get(F.col("q"), i).alias(f"p{round(p * 100)}_seconds") for i, p in enumerate(LATENCY_QUANTILES)],
+        "max_seconds")
