@@ -378,6 +378,11 @@ def vote_flip_rate_daily(spark, tables_dir):
     return reports.vote_flip_rate_daily(_replay(spark, tables_dir, single_use=True))
 
 
+def author_role_drift(spark, tables_dir):
+    return reports.author_role_drift(_replay(spark, tables_dir, single_use=True),
+                                     tb.read_accounts(spark, tables_dir))
+
+
 def request_latency_by_outcome(spark, tables_dir):
     judged = _replay(spark, tables_dir, single_use=True).judged
     return reports.request_latency_by_outcome(judged, rq.distinct_log(tb.read_raw_requests(spark, tables_dir)))

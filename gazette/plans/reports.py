@@ -138,3 +138,27 @@ def request_latency_by_outcome(judged: DataFrame, arrivals: DataFrame, accuracy:
         "hour", "outcome", "requests", "timed_requests",
         *[F.get(F.col("q"), i).alias(f"p{round(p * 100)}_seconds") for i, p in enumerate(LATENCY_QUANTILES)],
         "max_seconds")
+
+
+def author_role_drift(replay: Replay, accounts: DataFrame) -> DataFrame:
+    """Authors without the publisher role whose articles still receive accepted votes or edits.
+
+    Roles are the account table's current ones (``account_roles``: every
+    distinct role on the author's account rows, empty when there is none).
+    Such authors can no longer publish, yet their articles stay live and
+    keep collecting engagement. Activity is aggregated per author before
+    the account join, so a very busy author costs one row in the join.
+    """
+    acts = replay.judged.where(F.col("outcome").isin("voted", "updated")).select(
+        "seq", "outcome", F.col("target_id").alias("article_id"), F.col("target_author").alias("author"))
+    per_author = acts.groupBy("author").agg(
+        F.count_distinct("article_id").alias("articles"),
+        F.count_if(F.col("outcome") == "voted").alias("votes_received"),
+        F.count_if(F.col("outcome") == "updated").alias("edits_received"),
+        F.max("seq").alias("last_seq"))
+    roles = accounts.groupBy("username").agg(
+        F.array_sort(F.collect_set("role")).alias("account_roles"))
+    joined = per_author.join(roles, per_author["author"].eqNullSafe(roles["username"]), "left").select(
+        "author", F.coalesce("account_roles", F.array().cast("array<string>")).alias("account_roles"),
+        "articles", "votes_received", "edits_received", "last_seq")
+    return joined.where(~F.array_contains("account_roles", "publisher"))

@@ -78,3 +78,28 @@ def test_latency_per_hour_and_outcome(spark, case):
         assert row["max_seconds"] == pytest.approx(max(secs))
         for p, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds"), (0.99, "p99_seconds")):
             assert row[col] == pytest.approx(_quantile(secs, p)), (key, col)
+
+
+def test_author_role_drift(spark, case, data_root):
+    tables, by_seq, svc = case
+    t = tb.load_tables(spark, tables)
+    author_of = {r["article_id"]: r["author"] for r in t.articles.collect()}
+    for o in svc.outcomes:
+        if o["outcome"] == "created":
+            author_of[o["article_id"]] = model.decode(by_seq[o["seq"]], KEY)["username"]
+    roles = defaultdict(set)
+    for r in t.accounts.collect():
+        if r["role"] is not None:
+            roles[r["username"]].add(r["role"])
+    acts = defaultdict(lambda: {"articles": set(), "voted": 0, "updated": 0, "last": None})
+    for o in svc.outcomes:
+        if o["outcome"] in ("voted", "updated"):
+            a = acts[author_of[o["article_id"]]]
+            a["articles"].add(o["article_id"])
+            a[o["outcome"]] += 1
+            a["last"] = max(a["last"] or o["seq"], o["seq"])
+    want = {author: (sorted(roles.get(author, ())), len(a["articles"]), a["voted"], a["updated"], a["last"])
+            for author, a in acts.items() if "publisher" not in roles.get(author, ())}
+    got = {r["author"]: (r["account_roles"], r["articles"], r["votes_received"], r["edits_received"], r["last_seq"])
+           for r in jobs.author_role_drift(spark, tables).collect()}
+    assert got == want
