@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET_ROWS_CONF = "spark.gazette.seqBucketRows"
 DEFAULT_BUCKET_ROWS = 2_000_000
@@ -46,11 +47,28 @@ class SeqBuckets:
         return cls(int(low), int(width))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+def _null_free(df: DataFrame, cols: list[str]) -> tuple[list[Column], list[str]]:
+    """Null-free stand-ins for ``cols``: each value with NULL replaced, plus an is-NULL flag.
+
+    Grouping or joining on the stand-ins matches NULL with NULL, as a
+    null-safe comparison would, while staying a plain equi-join that can
+    reuse the partitioning of the grouped rows.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    exprs, names = [], []
+    for i, c in enumerate(cols):
+        t = types[c]
+        if isinstance(t, T.StringType):
+            filled = F.coalesce(F.col(c), F.lit(""))
+        elif isinstance(t, T.BooleanType):
+            filled = F.coalesce(F.col(c), F.lit(False))
+        elif isinstance(t, T.NumericType):
+            filled = F.coalesce(F.col(c), F.lit(0).cast(t))
+        else:
+            filled = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        exprs += [filled.alias(f"__nk_{i}"), F.col(c).isNull().alias(f"__nn_{i}")]
+        names += [f"__nk_{i}", f"__nn_{i}"]
+    return exprs, names
 
 
 def keyed_prefix(df: DataFrame, keys: list[str], order_col: str, buckets: SeqBuckets,
@@ -61,38 +79,48 @@ def keyed_prefix(df: DataFrame, keys: list[str], order_col: str, buckets: SeqBuc
     ``sums``: output name -> numeric column, summed over earlier rows (and
     the current one when ``inclusive``). ``lasts``: output name -> column,
     the latest non-NULL value over the same rows. Order values are assumed
-    distinct within a key.
+    distinct within a key; NULL keys form their own group.
+
+    The rows are shuffled on (key, bucket) for the windows, and the final
+    equi-join with the offsets table (one row per (key, bucket)) keeps that
+    partitioning, so only the small side moves again. The input is read
+    twice (windows and bucket totals); materialise an expensive input first.
     """
     sums = sums or {}
     lasts = lasts or {}
     tmp = {n: f"__v_{i}" for i, n in enumerate(list(sums) + list(lasts))}
-    base = df.select("*", buckets.bucket(order_col).alias("__bucket"),
-                     *[c.alias(tmp[n]) for n, c in {**sums, **lasts}.items()])
-    part = keys + ["__bucket"]
+    with_bucket = df.select("*", buckets.bucket(order_col).alias("__bucket"))
+    key_exprs, key_names = _null_free(with_bucket, keys)
+    bucket_exprs = [F.coalesce(F.col("__bucket"), F.lit(0).cast("bigint")).alias("__bk"),
+                    F.col("__bucket").isNull().alias("__bn")]
+    part = key_names + ["__bk", "__bn"]
+    base = with_bucket.select("*", *key_exprs, *bucket_exprs,
+                              *[c.alias(tmp[n]) for n, c in {**sums, **lasts}.items()])
     end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
     local = base.select(
-        *df.columns, "__bucket",
+        *df.columns, *part,
         *[F.sum(tmp[n]).over(w_local).alias(f"__ls_{n}") for n in sums],
         *[F.last(tmp[n], ignorenulls=True).over(w_local).alias(f"__ll_{n}") for n in lasts])
 
     totals = base.groupBy(*part).agg(
+        F.max("__bucket").alias("__bucket"),
         *[F.sum(tmp[n]).alias(f"__bs_{n}") for n in sums],
         *[F.max_by(tmp[n], F.when(F.col(tmp[n]).isNotNull(), F.col(order_col))).alias(f"__bl_{n}")
           for n in lasts])
-    w_prev = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("__bucket") \
+    w_prev = (Window.partitionBy(*key_names) if keys else Window.partitionBy()).orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part,
         *[F.sum(f"__bs_{n}").over(w_prev).alias(f"__ps_{n}") for n in sums],
         *[F.last(f"__bl_{n}", ignorenulls=True).over(w_prev).alias(f"__pl_{n}") for n in lasts])
 
-    joined = local.alias("l").join(offsets.alias("o"), _null_safe_on(local, offsets, part), "left")
+    joined = local.join(offsets, part, "left")
     return joined.select(
-        *[F.col(f"l.{c}") for c in df.columns],
-        *[(F.coalesce(F.col(f"o.__ps_{n}"), F.lit(0)) + F.coalesce(F.col(f"l.__ls_{n}"), F.lit(0))).alias(n)
+        *df.columns,
+        *[(F.coalesce(F.col(f"__ps_{n}"), F.lit(0)) + F.coalesce(F.col(f"__ls_{n}"), F.lit(0))).alias(n)
           for n in sums],
-        *[F.coalesce(F.col(f"l.__ll_{n}"), F.col(f"o.__pl_{n}")).alias(n) for n in lasts])
+        *[F.coalesce(F.col(f"__ll_{n}"), F.col(f"__pl_{n}")).alias(n) for n in lasts])
 
 
 def dense_rank_by(df: DataFrame, order_col: str, out_col: str, buckets: SeqBuckets | None = None) -> DataFrame:

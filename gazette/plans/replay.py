@@ -144,7 +144,10 @@ class Replay:
         writes = self.judged.where(F.col("outcome").isin(*WRITES)).select(
             "seq", "outcome", F.col("target_id").alias("article_id"),
             F.when(F.col("outcome") == "updated", F.col("content")).alias("edit_content"))
-        changes = self.vote_changes()
+        # Vote changes run their own ordered pass; written once, they are not
+        # recomputed by both reads of the running counts below.
+        changes = cut_lineage(self.vote_changes().select("seq", "prior_rows", "previous_vote", "new_vote"),
+                              "vote-changes")
         like = F.when(F.col("new_vote") == 1, 1).otherwise(0) - \
             F.when((F.col("prior_rows") == 1) & (F.col("previous_vote") == 1), 1).otherwise(0)
         dislike = F.when(F.col("new_vote") == -1, 1).otherwise(0) - \
