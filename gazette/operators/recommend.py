@@ -30,12 +30,15 @@ def dense_index(values: DataFrame, col: str, out: str) -> DataFrame:
 def recommend_articles(reactions: DataFrame, articles: DataFrame, accounts: DataFrame, k: int = 10,
                        rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """(username, rank, article_id, score): up to ``k`` unseen articles per publisher."""
-    ratings = (reactions.where(F.col("vote").isin(LIKE, DISLIKE))
-               .join(articles.select("article_id"), "article_id", "left_semi")
-               .groupBy("username", "article_id").agg(F.avg("vote").cast("float").alias("rating")))
+    # Read by both id numberings (twice each) and by training: written once.
+    ratings = cut_lineage(
+        reactions.where(F.col("vote").isin(LIKE, DISLIKE))
+        .join(articles.select("article_id"), "article_id", "left_semi")
+        .groupBy("username", "article_id").agg(F.avg("vote").cast("float").alias("rating")), "ratings")
     users = dense_index(ratings, "username", "uid")
     items = dense_index(ratings, "article_id", "iid")
-    train = ratings.join(users, "username").join(items, "article_id").select("uid", "iid", "rating")
+    train = cut_lineage(ratings.join(users, "username").join(items, "article_id")
+                        .select("uid", "iid", "rating"), "ratings-indexed")
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="uid", itemCol="iid", ratingCol="rating",
                 coldStartStrategy="drop", seed=seed, checkpointInterval=5).fit(train)
     publishers = accounts.where(F.col("role") == "publisher").select("username").join(users, "username")
