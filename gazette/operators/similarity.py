@@ -69,8 +69,10 @@ def near_duplicate_articles(articles: DataFrame, bands: int = BANDS, rows: int =
                   .where(F.col("x.article_id") < F.col("y.article_id"))
                   .select(F.col("x.article_id").alias("article_a"), F.col("y.article_id").alias("article_b"))
                   .distinct())
-    sa = signed.select(F.col("article_id").alias("article_a"), F.col("shingles").alias("sa"))
-    sb = signed.select(F.col("article_id").alias("article_b"), F.col("shingles").alias("sb"))
+    # Candidates are representatives, so their sets come straight from the
+    # materialised shingle sets without recomputing the signatures.
+    sa = reps.select(F.col("article_id").alias("article_a"), F.col("shingles").alias("sa"))
+    sb = reps.select(F.col("article_id").alias("article_b"), F.col("shingles").alias("sb"))
     scored = candidates.join(sa, "article_a").join(sb, "article_b").select(
         "article_a", "article_b",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity_estimate"))
