@@ -60,8 +60,7 @@ def near_duplicate_articles(articles: DataFrame, bands: int = BANDS, rows: int =
     k = bands * rows
     hashed = exploded.select("article_id", *[F.xxhash64(F.lit(s), "h").alias(f"m{s}") for s in range(k)])
     sig = hashed.groupBy("article_id").agg(F.array(*[F.min(f"m{s}") for s in range(k)]).alias("sig"))
-    signed = reps.join(sig, "article_id")
-    band_keys = signed.select(
+    band_keys = sig.select(
         "article_id",
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                               lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band"))
