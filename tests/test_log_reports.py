@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from gazette import jobs
+from gazette.plans.reports import request_latency_by_outcome
 from gazette.sources import tables as tb
 from tests import service_model as model
 from tests.conftest import TABLES_KEY
@@ -103,3 +104,26 @@ def test_author_role_drift(spark, case, data_root):
     got = {r["author"]: (r["account_roles"], r["articles"], r["votes_received"], r["edits_received"], r["last_seq"])
            for r in jobs.author_role_drift(spark, tables).collect()}
     assert got == want
+
+
+def test_latency_with_missing_and_skewed_times(spark):
+    # Made up for the test: a busy hour, a NULL arrival, a NULL request time,
+    # an arrival before the request time (clock skew) and a seq with no arrival row.
+    t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
+    judged = [(i, t0 + dt.timedelta(seconds=i), "ok") for i in range(1, 201)]
+    judged += [(300, t0, "voted"), (301, None, "voted"), (302, t0, "voted"), (303, t0, "voted")]
+    arrivals = [(i, t0 + dt.timedelta(seconds=i, milliseconds=i % 50)) for i in range(1, 201)]
+    arrivals += [(300, t0 + dt.timedelta(seconds=2)), (301, t0), (302, None), (303, t0 - dt.timedelta(seconds=1))]
+    got = {(r["hour"], r["outcome"]): r.asDict() for r in request_latency_by_outcome(
+        spark.createDataFrame(judged, "seq BIGINT, ts TIMESTAMP_NTZ, outcome STRING"),
+        spark.createDataFrame(arrivals, "seq BIGINT, received_at TIMESTAMP_NTZ")).collect()}
+    ok = got[(t0, "ok")]
+    secs = sorted((i % 50) / 1000 for i in range(1, 201))
+    assert (ok["requests"], ok["timed_requests"]) == (200, 200)
+    assert ok["p50_seconds"] == pytest.approx(_quantile(secs, 0.5))
+    assert ok["p99_seconds"] == pytest.approx(_quantile(secs, 0.99))
+    voted = got[(t0, "voted")]
+    assert (voted["requests"], voted["timed_requests"]) == (3, 2)
+    assert voted["max_seconds"] == pytest.approx(2.0)
+    assert voted["p50_seconds"] == pytest.approx(-1.0)
+    assert got[(None, "voted")]["timed_requests"] == 0
