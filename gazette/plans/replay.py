@@ -92,31 +92,30 @@ class Replay:
         return self.judged.where(F.col("outcome") == "voted").select(
             "seq", "ts", F.col("target_id").alias("article_id"), "username", "vote")
 
-    def pair_rows(self) -> DataFrame:
-        """Given rows per (article_id, username) pair."""
-        return self.reactions.groupBy("article_id", "username").agg(F.count(F.lit(1)).alias("given_rows"))
-
     def final_reactions(self) -> DataFrame:
-        votes = self.accepted_votes()
-        last = votes.groupBy("article_id", "username").agg(F.max_by("vote", "seq").alias("last_vote"))
-        given = self.pair_rows()
-        touched = last.alias("t").join(
-            given.alias("g"),
-            (F.col("t.article_id") == F.col("g.article_id")) & F.col("t.username").eqNullSafe(F.col("g.username")),
-            "left").select("t.article_id", "t.username", "t.last_vote",
-                           F.coalesce("g.given_rows", F.lit(0)).alias("given_rows"))
+        # Pairs are keyed NULL-free (name with NULL as '', plus an is-NULL flag)
+        # so every aggregate and join below shares one partitioning, and the
+        # touched pairs (read three times) are written once.
+        pair = ["article_id", "__u", "__un"]
+
+        def keyed(df: DataFrame) -> DataFrame:
+            return df.select("*", F.coalesce(F.col("username"), F.lit("")).alias("__u"),
+                             F.col("username").isNull().alias("__un"))
+
+        votes = keyed(self.accepted_votes())
+        reactions = keyed(self.reactions)
+        last = votes.groupBy(*pair).agg(F.max_by("vote", "seq").alias("last_vote"))
+        given = reactions.groupBy(*pair).agg(F.count(F.lit(1)).alias("given_rows"))
+        touched = cut_lineage(last.join(given, pair, "left").select(
+            *pair, "last_vote", F.coalesce("given_rows", F.lit(0)).alias("given_rows")), "touched-pairs")
         replaced = touched.where(F.col("given_rows") <= 1)
         multi = touched.where(F.col("given_rows") >= 2)
-        keep = self.reactions.alias("r").join(
-            replaced.alias("p"),
-            (F.col("r.article_id") == F.col("p.article_id")) & F.col("r.username").eqNullSafe(F.col("p.username")),
-            "left_anti")
-        singles = replaced.select("article_id", "username", F.col("last_vote").alias("vote"))
-        added = votes.alias("v").join(
-            multi.alias("m"),
-            (F.col("v.article_id") == F.col("m.article_id")) & F.col("v.username").eqNullSafe(F.col("m.username")),
-            "left_semi").select("article_id", "username", "vote")
-        return keep.select(*REACTION_COLUMNS).unionByName(singles).unionByName(added)
+        keep = reactions.join(replaced.select(*pair), pair, "left_anti")
+        singles = replaced.select(
+            "article_id", F.when(~F.col("__un"), F.col("__u")).alias("username"), F.col("last_vote").alias("vote"))
+        added = votes.join(multi.select(*pair), pair, "left_semi")
+        return (keep.select(*REACTION_COLUMNS).unionByName(singles)
+                .unionByName(added.select("article_id", "username", "vote")))
 
     # ---- per-request histories --------------------------------------------
     def vote_changes(self) -> DataFrame:
