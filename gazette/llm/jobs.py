@@ -26,3 +26,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold(7) == 2
     return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    from gazette.llm.quality_rules import judge_quality
+
+    return judge_quality(read(spark, tables_dir, "documents"))
