@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,15 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gazette.llm.quality_rules import judge_quality
 
     return judge_quality(read(spark, tables_dir, "documents"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    from gazette.llm.packing import pack
+
+    return pack(read(spark, tables_dir, "documents"), tokenizer_file())
