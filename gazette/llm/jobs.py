@@ -47,3 +47,10 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gazette.llm.packing import pack
 
     return pack(read(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, on shingles of two words."""
+    from gazette.llm.near_dedup import near_duplicates as components
+
+    return components(read(spark, tables_dir, "documents"), width=2)
