@@ -1,12 +1,10 @@
-"""Communities of articles linked by shared voters (connected components).
-
-The article-voter graph is bipartite. Labels are article ids; each round
-every voter takes the smallest label among their articles, every article
-the smallest label among itself and its voters, and then each article
-jumps to its label's label (pointer jumping), which shortens long chains
-in few rounds. Every step is a grouped ``min`` (combined map-side, so a
-very popular article or a very active voter is never gathered in one task)
-or an equi-join; each round's labels are checkpointed to cut the lineage.
+"""Connected components of graphs too large for one machine.
+
+Each round links every node's larger neighbours to its smallest one (large star), then a
+node's smaller neighbours to the smallest of them (small star). Components keep their
+links, edges never multiply, and long chains shrink to stars in a number of rounds
+that grows with the logarithm of their length. Every step is a grouped ``min``,
+combined before the shuffle, and one join to its written result.
 """
 
 from __future__ import annotations
@@ -18,33 +16,40 @@ from gazette.operators.views import DISLIKE, LIKE
 from gazette.session import cut_lineage
 
 
-def voter_edges(articles: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Distinct (article_id, username) with a 1 or -1 vote on an existing article."""
-    return (reactions.where(F.col("vote").isin(LIKE, DISLIKE)).select("article_id", "username").distinct()
-            .join(articles.select("article_id"), "article_id", "left_semi"))
-
-
-def voter_graph_components(articles: DataFrame, reactions: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per article: the smallest article id in its component and the component's size."""
-    edges = cut_lineage(voter_edges(articles, reactions))
-    labels = cut_lineage(articles.select("article_id", F.col("article_id").alias("label")))
-    for _ in range(max_rounds):
-        voter_label = (edges.join(labels, "article_id")
-                       .groupBy("username").agg(F.min("label").alias("ulabel")))
-        via_voters = (edges.join(voter_label, "username")
-                      .groupBy("article_id").agg(F.min("ulabel").alias("vlabel")))
-        stepped = (labels.join(via_voters, "article_id", "left")
-                   .select("article_id", F.least("label", F.coalesce("vlabel", "label")).alias("label")))
-        jumped = (stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.article_id"), "left")
-                  .select(F.col("s.article_id").alias("article_id"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        new_labels = cut_lineage(jumped)
-        changed = new_labels.alias("n").join(labels.alias("o"), "article_id") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+def _edges(a: str, b: str) -> list:
+    return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node that an edge (a, b) links to another; component is its smallest node."""
+    links = cut_lineage(edges.where(F.col(a) != F.col(b)).select(*_edges(a, b)).distinct(), "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "large-star")
+        large = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = cut_lineage(large.unionByName(smallest.where("m < u").select("u", F.col("m").alias("v"))).distinct(), "large-star")
+        smallest = cut_lineage(large.groupBy("u").agg(F.min("v").alias("m")), "small-star")
+        small = large.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct(), "links")
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("article_id", F.col("label").alias("component"), "component_size")
+        state = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def voter_graph_components(articles: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Per article: the smallest article id in its component and the component's size.
+
+    Articles that share a voter are linked; each voter links their articles to the smallest one.
+    """
+    votes = cut_lineage(reactions.where(F.col("vote").isin(LIKE, DISLIKE)).select("article_id", "username").distinct()
+                        .join(articles.select("article_id"), "article_id", "left_semi"), "votes")
+    first = cut_lineage(votes.groupBy("username").agg(F.min("article_id").alias("first")), "voters")
+    found = connected_components(votes.join(first, "username"), "article_id", "first")
+    labels = cut_lineage(articles.select("article_id").join(found, F.col("article_id") == F.col("node"), "left")
+                         .select("article_id", F.coalesce("component", "article_id").alias("component")), "labels")
+    sizes = cut_lineage(labels.groupBy("component").agg(F.count("*").alias("component_size")), "sizes")
+    return labels.join(sizes, "component").select("article_id", "component", "component_size")
