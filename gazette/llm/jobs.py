@@ -54,3 +54,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gazette.llm.near_dedup import near_duplicates as components
 
     return components(read(spark, tables_dir, "documents"), width=2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur twice in the corpus."""
+    from gazette.llm.suffix_dedup import remove_repeats
+
+    kept = remove_repeats(read(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
