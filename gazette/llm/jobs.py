@@ -62,3 +62,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     kept = remove_repeats(read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; one fold in four is held out of training."""
+    from gazette.llm.language_id import name_languages
+
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(4) == 2
+    return name_languages(docs, ~held_out).withColumn("held_out", held_out)
