@@ -71,3 +71,18 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = fold(4) == 2
     return name_languages(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    from gazette.llm.vector_search import top_k
+
+    return top_k(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents as a stream in which small sources are repeated up to four times."""
+    from gazette.llm.source_mixing import mix_sources as mixed
+
+    docs = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixed(docs).drop("text")
