@@ -60,8 +60,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur twice in the corpus."""
     from gazette.llm.suffix_dedup import remove_repeats
 
-    kept = remove_repeats(read(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,17 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     docs = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mixed(docs).drop("text")
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    from gazette.llm.html_text import extract_text
+
+    return extract_text(read(spark, tables_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents, with coverage and place."""
+    from gazette.llm.license_scan import scan_licenses
+
+    return scan_licenses(read(spark, tables_dir, "documents"))

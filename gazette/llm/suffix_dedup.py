@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.text_arrays import SpanHashes, mix, pieces, text_bytes
+from gazette.llm.text_arrays import SpanHashes, mix, pieces, sliding, text_bytes
 from gazette.session import cut_lineage
 
 LENGTH = 200
@@ -35,26 +35,17 @@ SORTED_AT_ONCE = 20_000
 ROWS_PER_TASK = 100_000
 
 
-def _sliding(values: np.ndarray, size: int, best) -> np.ndarray:
-    """``best`` (minimum or maximum) of each ``size`` values in a row, by start."""
-    width = 1
-    while 2 * width <= size:
-        values = best(values[:-width], values[width:])
-        width *= 2
-    return best(values[:len(values) - (size - width)], values[size - width:])
-
-
 def picked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places picked by at least one ``LENGTH``-byte string inside a text, their hashes)."""
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     grams = mix(SpanHashes(data).all_of_length(GRAM)) | np.uint64(1)
-    lowest = _sliding(grams, REACH + 1, np.minimum)
+    lowest = sliding(grams, REACH + 1, np.minimum)
     start = np.arange(len(lowest))
     end_of_text = np.repeat(offsets[1:], np.diff(offsets))
     lowest[start + LENGTH > end_of_text[:len(lowest)]] = 0
     padded = np.concatenate([np.zeros(REACH, np.uint64), lowest, np.zeros(REACH, np.uint64)])
-    at = np.flatnonzero(_sliding(padded, REACH + 1, np.maximum)[:len(grams)] == grams)
+    at = np.flatnonzero(sliding(padded, REACH + 1, np.maximum)[:len(grams)] == grams)
     return at, grams[at]
 
 
@@ -222,34 +213,43 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush(pa.Table.from_batches(held))
 
 
-def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
-            raw = (text.as_py() or "").encode()
-            change = np.zeros(len(raw) + 1, np.int32)
-            if ranges.is_valid:
-                np.add.at(change, ranges.values.field(0).to_numpy(), 1)
-                np.add.at(change, ranges.values.field(1).to_numpy(), -1)
-            gone = np.cumsum(change[:-1]) > 0
-            kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-            spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
-            rows.append((len(raw), len(raw) - len(kept), spans, kept))
-        n_bytes, n_removed, n_spans, kept = zip(*rows, strict=True) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()),
-             pa.array(kept, pa.binary())], ["key", "doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for each row of ``docs`` (doc_id, text).
-
-    Other columns are ignored. All copies of a passage go, the first one too. A NULL text counts as
-    empty. Repeated rows are copies of each other. Texts shorter than ``LENGTH`` bytes stay whole.
-    An empty table gives no rows. Where a cut falls inside a character, ``kept`` is not valid UTF-8.
+def _remover(as_text: bool):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_bytes, n_removed, n_spans, rest = [], [], [], []
+            for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
+                raw = (text.as_py() or "").encode()
+                kept, spans = raw, 0
+                if ranges.is_valid:
+                    change = np.zeros(len(raw) + 1, np.int32)
+                    np.add.at(change, ranges.values.field(0).to_numpy(), 1)
+                    np.add.at(change, ranges.values.field(1).to_numpy(), -1)
+                    gone = np.cumsum(change[:-1]) > 0
+                    kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+                    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
+                n_bytes.append(len(raw))
+                n_removed.append(len(raw) - len(kept))
+                n_spans.append(spans)
+                rest.append(kept.decode(errors="ignore") if as_text else kept)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)),
+                 pa.array(rest, pa.string() if as_text else pa.binary())], ["row", "n_bytes", "n_removed", "n_spans", "rest"])
+
+    return remove
+
+
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with n_bytes, n_removed, n_spans and rest in place of text.
+
+    ``rest`` has the remaining bytes, or with ``as_text`` the text they make, without characters that a
+    cut went through. All copies of a passage go, the first one too. A NULL text counts as
+    empty, repeated rows are copies of each other, and texts shorter than ``LENGTH`` bytes stay
+    whole. Columns of the input with the added columns' names are replaced. An empty table
+    gives no rows.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    added = ("text", "n_bytes", "n_removed", "n_spans", "rest")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct(*[c for c in docs.columns if c not in added]).alias("row"))
     picks = cut_lineage(docs.select("key", "text").mapInArrow(
         _picks, "key long, at int, begin int, end int, gram long, around long"), "picks")
     seen = cut_lineage(picks.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "at")).alias("one")),
@@ -265,5 +265,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sorted_ = (around.repartition(parts, "gram").sortWithinPartitions("gram")
                .mapInArrow(_sort_suffixes, "key long, begin int, end int"))
     ranges = whole.unionByName(sorted_).distinct().groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    return docs.join(ranges, "key", "left").mapInArrow(
-        _removed, "key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").drop("key")
+    kind = f"row {docs.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, rest {'string' if as_text else 'binary'}"
+    return docs.join(ranges, "key", "left").mapInArrow(_remover(as_text), kind).select("row.*", *added[1:])

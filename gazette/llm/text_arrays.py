@@ -52,6 +52,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def sliding(values: np.ndarray, size: int, best) -> np.ndarray:
+    """``best`` (minimum or maximum) of each ``size`` values in a row, by start."""
+    width = 1
+    while 2 * width <= size:
+        values = best(values[:-width], values[width:])
+        width *= 2
+    return best(values[:len(values) - (size - width)], values[size - width:])
+
+
 class SpanHashes:
     """Hashes of any substring of ``data`` in constant time, from prefix hashes."""
 
@@ -109,10 +118,10 @@ def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES)
         yield batch.slice(begin)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Lower-cased words of a piece of texts, with their hashes."""
+def words_of(texts: pa.Array, letters: np.ndarray = LOWER) -> Words:
+    """Words of a piece of texts, with their hashes; ``letters`` says what each byte is read as."""
     raw, offsets = text_bytes(texts)
-    data = LOWER[raw]
+    data = letters[raw]
     inside = ~SPACE[data]
     n = len(data)
     edge = np.zeros(n + 1, bool)  # a document begins or ends here
