@@ -63,10 +63,8 @@ def _picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, begin, end = _surroundings(data, offsets, at)
             around = mix(SpanHashes(data)(begin, end) ^ (at - begin).astype(np.uint64)) if len(at) else gram
             yield pa.RecordBatch.from_arrays(
-                [piece.column("key").take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32)),
-                 pa.array((begin - offsets[text]).astype(np.int32)), pa.array((end - offsets[text]).astype(np.int32)),
-                 pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
-                ["key", "at", "begin", "end", "gram", "around"])
+                [piece.column("key").take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32)), pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
+                ["key", "at", "gram", "around"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +220,8 @@ def _remover(as_text: bool):
                 kept, spans = raw, 0
                 if ranges.is_valid:
                     change = np.zeros(len(raw) + 1, np.int32)
-                    np.add.at(change, ranges.values.field(0).to_numpy(), 1)
-                    np.add.at(change, ranges.values.field(1).to_numpy(), -1)
+                    np.add.at(change, np.maximum(ranges.values.field(0).to_numpy(), 0), 1)
+                    np.add.at(change, np.minimum(ranges.values.field(1).to_numpy(), len(raw)), -1)
                     gone = np.cumsum(change[:-1]) > 0
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
@@ -250,13 +248,16 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     spark = docs.sparkSession
     added = ("text", "n_bytes", "n_removed", "n_spans", "rest")
     docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct(*[c for c in docs.columns if c not in added]).alias("row"))
-    picks = cut_lineage(docs.select("key", "text").mapInArrow(
-        _picks, "key long, at int, begin int, end int, gram long, around long"), "picks")
+    # Picks are found twice rather than stored: most occur once, and only the others are worth moving.
+    picks = docs.select("key", "text").mapInArrow(_picks, "key long, at int, gram long, around long")
+    again = cut_lineage(picks.groupBy("gram").count().where("count > 1").select("gram"), "repeated-picks")
+    picks = cut_lineage(picks.join(again, "gram"), "picks")
     seen = cut_lineage(picks.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "at")).alias("one")),
                        "surroundings")
     mixed = (seen.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
              .where("kinds > 1 and least = 1").select("gram"))
-    whole = picks.join(seen.where("times > 1").select("gram", "around"), ["gram", "around"]).select("key", "begin", "end")
+    whole = picks.join(seen.where("times > 1").select("gram", "around"), ["gram", "around"]).select(
+        "key", (F.col("at") - REACH).alias("begin"), (F.col("at") + LENGTH).alias("end"))
     listed = (seen.join(mixed, "gram").groupBy("one.key")
               .agg(F.collect_list(F.struct("one.at", "gram", "times")).alias("picks")))
     # The join below has the same form, so Spark shuffles the texts once for both.
@@ -264,6 +265,6 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-seen.count() // ROWS_PER_TASK))
     sorted_ = (around.repartition(parts, "gram").sortWithinPartitions("gram")
                .mapInArrow(_sort_suffixes, "key long, begin int, end int"))
-    ranges = whole.unionByName(sorted_).distinct().groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = whole.unionByName(sorted_).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     kind = f"row {docs.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, rest {'string' if as_text else 'binary'}"
     return docs.join(ranges, "key", "left").mapInArrow(_remover(as_text), kind).select("row.*", *added[1:])
