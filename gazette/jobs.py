@@ -473,9 +473,9 @@ def voter_graph_components(spark, tables_dir):
     return components(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
 
 
-def near_duplicate_articles(spark, tables_dir):
-    from gazette.operators.similarity import near_duplicate_articles as near_dupes
-    return near_dupes(tb.read_articles(spark, tables_dir))
+def near_copy_groups(spark, tables_dir):
+    from gazette.operators.similarity import near_copy_groups as groups
+    return groups(tb.read_articles(spark, tables_dir))
 
 
 def recommend_articles(spark, tables_dir, k: int = 10):

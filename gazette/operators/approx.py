@@ -17,8 +17,12 @@ HLL_LG_K = 14
 
 
 def approx_distinct(col: str) -> F.Column:
-    """Estimated number of distinct non-NULL values of ``col`` (0 when none)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)), F.lit(0)).cast("double")
+    """Estimated number of distinct non-NULL values of ``col`` (0 when none).
+
+    Hashes are fed to the sketch, as it leaves out empty strings.
+    """
+    hashes = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashes, HLL_LG_K)), F.lit(0)).cast("double")
 
 
 def approx_distinct_voters(articles: DataFrame, reactions: DataFrame) -> DataFrame:

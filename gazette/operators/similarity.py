@@ -1,15 +1,12 @@
-"""Near-duplicate articles by MinHash locality-sensitive hashing.
+"""Groups of articles with almost the same text, by MinHash locality-sensitive hashing.
 
-Words are maximal non-space runs of the NFC, lower-cased content; an
-article's shingles are its distinct 5-word sequences (as 64-bit hashes).
-Articles with identical shingle sets are exact copies: each copy group is
-collapsed to its smallest id and reported as a star (smallest id paired
-with each other member), so a huge group of copies costs linear, not
-quadratic, work. Distinct shingle sets get a MinHash signature of
-``bands * rows`` values; two sets become candidates when a whole band
-agrees, and every candidate is verified with its exact Jaccard similarity
-before it is reported. All steps are built-in expressions; only NFC
-normalisation runs in a pandas UDF.
+Words are maximal non-space runs of the NFC, lower-cased content; an article's shingles
+are its distinct 5-word sequences as 64-bit hashes, or its whole text if it has fewer words.
+Articles with equal shingles are one node. Nodes whose MinHash signatures
+agree in a whole band share a bucket, where each is compared with the bucket's smallest and
+largest id rather than with all others, so work and output stay linear in the number
+of articles. Links are confirmed on the exact Jaccard similarity. All steps are built-in
+expressions; only NFC normalisation runs in a pandas UDF.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.text import nfc
+from gazette.operators.graph import connected_components
 from gazette.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -27,53 +25,41 @@ MIN_JACCARD = 0.7
 
 
 def shingle_sets(articles: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(article_id, shingles): distinct hashed ``width``-word shingles; short articles left out."""
-    # Declared non-deterministic only so the optimizer evaluates NFC once per row
-    # instead of copying it into the size filter below.
+    """(article_id, shingles): distinct hashed ``width``-word shingles; none for an article without words."""
+    # Declared non-deterministic only so the optimizer evaluates NFC once per row.
     normalize = nfc.asNondeterministic()
     words = articles.select(
         "article_id",
-        F.filter(F.split(F.lower(normalize(F.col("content"))), r"(?U)\s+"), lambda w: w != "").alias("words"))
-    # The guard keeps the expression safe wherever the optimizer places the size filter.
-    # Each shingle is hashed from its words directly, with no joined string per position.
-    shingles = F.when(F.size("words") >= width, F.transform(
+        F.filter(F.split(F.lower(normalize(F.coalesce("content", F.lit("")))), r"(?U)\s+"), lambda w: w != "").alias("words"))
+    shingles = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(F.col("words"), i + j) for j in range(width)])))
-    return (words.where(F.size("words") >= width)
-            .select("article_id", F.array_sort(F.array_distinct(shingles)).alias("shingles")))
+        lambda i: F.xxhash64(*[F.get(F.col("words"), i + j) for j in range(width)]))
+    return words.select("article_id", F.when(F.size("words") > 0, F.array_sort(F.array_distinct(shingles))).alias("shingles"))
 
 
-def near_duplicate_articles(articles: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND,
-                            min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """Pairs (a < b) of articles with Jaccard similarity of shingle sets >= ``min_jaccard``."""
-    # Shingle sets feed several branches below; materialise them once.
-    sets = cut_lineage(shingle_sets(articles).withColumn("digest", F.sha2(F.array_join("shingles", ","), 256)))
-    groups = sets.groupBy("digest").agg(F.min("article_id").alias("rep"))
-    keyed = sets.join(groups, "digest")
-    copies = keyed.where(F.col("article_id") != F.col("rep")).select(
-        F.col("rep").alias("article_a"), F.col("article_id").alias("article_b"),
-        F.lit(1.0).alias("similarity_estimate"))
-
-    reps = keyed.where(F.col("article_id") == F.col("rep")).select("article_id", "shingles")
-    # MinHash: one row per (article, shingle), one hash column per seed, grouped min (all generated code).
-    exploded = reps.select("article_id", F.explode("shingles").alias("h"))
+def near_copy_groups(articles: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND,
+                     min_jaccard: float = MIN_JACCARD) -> DataFrame:
+    """Per article: group_id, the smallest article id of its group, and group_size."""
+    sets = cut_lineage(shingle_sets(articles).withColumn("digest", F.sha2(F.array_join("shingles", ","), 256)), "shingles")
+    nodes = cut_lineage(sets.where("digest is not null").groupBy("digest").agg(
+        F.min("article_id").alias("node"), F.min_by("shingles", "article_id").alias("shingles")), "texts")
+    # MinHash: one row per (text, shingle), one hash column per seed, grouped min (all generated code).
     k = bands * rows
-    hashed = exploded.select("article_id", *[F.xxhash64(F.lit(s), "h").alias(f"m{s}") for s in range(k)])
-    sig = hashed.groupBy("article_id").agg(F.array(*[F.min(f"m{s}") for s in range(k)]).alias("sig"))
-    band_keys = sig.select(
-        "article_id",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                              lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band"))
-    candidates = (band_keys.alias("x").join(band_keys.alias("y"), "band")
-                  .where(F.col("x.article_id") < F.col("y.article_id"))
-                  .select(F.col("x.article_id").alias("article_a"), F.col("y.article_id").alias("article_b"))
-                  .distinct())
-    # Candidates are representatives, so their sets come straight from the
-    # materialised shingle sets without recomputing the signatures.
-    sa = reps.select(F.col("article_id").alias("article_a"), F.col("shingles").alias("sa"))
-    sb = reps.select(F.col("article_id").alias("article_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "article_a").join(sb, "article_b").select(
-        "article_a", "article_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity_estimate"))
-    near = scored.where(F.col("similarity_estimate") >= F.lit(min_jaccard))
-    return near.unionByName(copies).select("article_a", "article_b", "similarity_estimate")
+    hashed = nodes.select("node", F.explode("shingles").alias("h")).select(
+        "node", *[F.xxhash64(F.lit(s), "h").alias(f"m{s}") for s in range(k)])
+    signatures = hashed.groupBy("node").agg(F.array(*[F.min(f"m{s}") for s in range(k)]).alias("sig"))
+    keys = cut_lineage(signatures.select("node", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("bucket")), "bands")
+    ends = cut_lineage(keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "buckets")
+    asked = (keys.join(ends, "bucket").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    pairs = (asked.join(nodes.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+             .join(nodes.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
+    alike = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    found = connected_components(pairs.where(alike >= min_jaccard).select("a", "b"))
+    groups = cut_lineage(nodes.select("digest", "node").join(found, "node", "left")
+                         .select("digest", F.coalesce("component", "node").alias("group_id")), "text-groups")
+    placed = cut_lineage(sets.select("article_id", "digest").join(groups, "digest", "left")
+                         .select("article_id", F.coalesce("group_id", "article_id").alias("group_id")), "groups")
+    sizes = cut_lineage(placed.groupBy("group_id").agg(F.count("*").alias("group_size")), "group-sizes")
+    return placed.join(sizes, "group_id").select("article_id", "group_id", "group_size")

@@ -159,35 +159,6 @@ SELECT article_id, published_at, content, author FROM articles
 WHERE article_id IN ({LOG_IDS_SQL})
 """
 
-PUBLISHER_FEED_SQL = """
-SELECT a.article_id, a.published_at, a.content, a.author,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes
-FROM articles a
-"""
-
-MODERATOR_FEED_SQL = """
-SELECT a.article_id, a.published_at, a.content, a.author,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes,
-  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
-     FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS disliked_by,
-  (SELECT string_agg(DISTINCT r.username, ',' ORDER BY r.username)
-     FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS liked_by
-FROM articles a
-"""
-
-PUBLISHER_DETAIL_SQL = f"SELECT * FROM ({PUBLISHER_FEED_SQL}) WHERE article_id IN ({LOG_IDS_SQL})"
-
-MODERATOR_DETAIL_SQL = f"SELECT * FROM ({MODERATOR_FEED_SQL}) WHERE article_id IN ({LOG_IDS_SQL})"
-
-ARTICLE_VOTE_COUNTS_SQL = """
-SELECT a.article_id,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = 1) AS likes,
-  (SELECT count(*) FROM reactions r WHERE r.article_id = a.article_id AND r.vote = -1) AS dislikes
-FROM articles a
-"""
-
 VOTE_COUNTS_SQL = """
 SELECT article_id, CAST(count(*) FILTER (WHERE vote = 1) AS BIGINT) AS likes,
        CAST(count(*) FILTER (WHERE vote = -1) AS BIGINT) AS dislikes

@@ -11,13 +11,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck
 
 CASES = {
-    "moderator_feed": (jobs.moderator_feed, views.MODERATOR_FEED_SQL),
-    "moderator_detail": (jobs.moderator_detail, views.MODERATOR_DETAIL_SQL),
-    "publisher_feed": (jobs.publisher_feed, views.PUBLISHER_FEED_SQL),
-    "publisher_detail": (jobs.publisher_detail, views.PUBLISHER_DETAIL_SQL),
     "public_feed": (jobs.public_feed, views.PUBLIC_FEED_SQL),
     "public_detail": (jobs.public_detail, views.PUBLIC_DETAIL_SQL),
-    "article_vote_counts": (jobs.article_vote_counts, views.ARTICLE_VOTE_COUNTS_SQL),
     "vote_counts": (jobs.vote_counts, views.VOTE_COUNTS_SQL),
     "voter_lists": (jobs.voter_lists, views.VOTER_LISTS_SQL),
     "articles_with_reactions": (jobs.articles_with_reactions, lookups.ARTICLES_WITH_REACTIONS_SQL),

@@ -12,7 +12,7 @@ import pytest
 
 from gazette.operators.graph import voter_graph_components
 from gazette.operators.recommend import recommend_articles
-from gazette.operators.similarity import near_duplicate_articles
+from gazette.operators.similarity import near_copy_groups
 from gazette.schemas import ACCOUNTS, ARTICLES, REACTIONS
 from gazette.sources import tables as tb
 
@@ -76,7 +76,16 @@ def test_components_on_a_long_chain(spark):
 
 def shingle_set(text):
     words = [w for w in unicodedata.normalize("NFC", text).lower().split() if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else None
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else None
+
+
+def test_components_on_a_descending_chain(spark):
+    # The smallest id lies at the far end of a path of 300 articles.
+    n = 300
+    arts = [(i, T0, f"text {i}", "writer") for i in range(n)]
+    reacts = [(i, f"u{i}", 1) for i in range(n)] + [(i, f"u{i - 1}", 1) for i in range(1, n)]
+    got = voter_graph_components(spark.createDataFrame(arts, ARTICLES), spark.createDataFrame(reacts, REACTIONS)).collect()
+    assert sorted((r["article_id"], r["component"], r["component_size"]) for r in got) == [(i, 0, n) for i in range(n)]
 
 
 def made_up_articles():
@@ -103,42 +112,30 @@ def made_up_articles():
 
 
 @pytest.mark.parametrize("source", ["made_up", "sf0.001", "odd"])
-def test_near_duplicates_against_all_pairs(spark, data_root, source):
+def test_near_copy_groups_against_all_pairs(spark, data_root, source):
     if source == "made_up":
         articles = spark.createDataFrame(made_up_articles(), ARTICLES)
     else:
         articles = tb.read_articles(spark, f"{data_root}/{source}")
-    sets = {r["article_id"]: s for r in articles.collect() if (s := shingle_set(r["content"] or "")) is not None}
-    got = {(r["article_a"], r["article_b"]): r["similarity_estimate"]
-           for r in near_duplicate_articles(articles).collect()}
-
-    def jaccard(a, b):
-        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-
-    for (a, b), est in got.items():
-        assert a < b
-        j = jaccard(a, b)
-        assert j >= 0.7
-        assert abs(est - j) <= 0.15 * j
-
-    # Exact copies are reported as a star on the copy group's smallest id; every
-    # other pair involving a copy follows from its group, so expand through the groups.
-    group_of = {}
-    for a, s in sets.items():
-        group_of.setdefault(frozenset(s), []).append(a)
-    rep = {a: min(members) for members in group_of.values() for a in members}
-    for members in group_of.values():
-        for m in members:
-            if m != rep[m]:
-                assert got.get((rep[m], m)) == 1.0
-    covered = {(min(rep[a], rep[b]), max(rep[a], rep[b])) for a, b in got}
-    strong = [(a, b) for a, b in combinations(sorted(sets), 2) if jaccard(a, b) >= 0.85]
-    found = [p for p in strong if rep[p[0]] == rep[p[1]]
-             or (min(rep[p[0]], rep[p[1]]), max(rep[p[0]], rep[p[1]])) in covered]
-    if strong:
-        assert len(found) >= 0.95 * len(strong)
-    if source == "made_up":
-        assert len(strong) >= 50
+    sets = {r["article_id"]: shingle_set(r["content"] or "") for r in articles.collect()}
+    got = {r["article_id"]: (r["group_id"], r["group_size"]) for r in near_copy_groups(articles).collect()}
+    assert set(got) == set(sets)
+    members = {}
+    for a, (group, _) in got.items():
+        members.setdefault(group, []).append(a)
+    for group, inside in members.items():
+        assert group == min(inside) and all(got[a][1] == len(inside) for a in inside)
+
+    with_words = [a for a in sorted(sets) if sets[a]]
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(with_words, 2)}
+    links = [(a, b) for (a, b), j in alike.items() if j >= 0.7]
+    largest = union_find_components(set(sets), [(b, f"link-{n}") for n, pair in enumerate(links) for b in pair])
+    largest = {a: component[0] if isinstance(component, tuple) else component for a, component in largest.items()}
+    assert all(largest[a] == largest[group] for a, (group, _) in got.items())
+    assert all(got[a][0] == got[b][0] for (a, b), j in alike.items() if j == 1)
+    strong = [pair for pair, j in alike.items() if 0.85 <= j < 1]
+    assert sum(got[a][0] == got[b][0] for a, b in strong) >= 0.95 * len(strong)
+    assert source != "made_up" or sum(j >= 0.85 for j in alike.values()) >= 50
 
 
 def test_recommendations_recover_held_out_likes(spark):
