@@ -27,6 +27,7 @@ from gazette.session import cut_lineage
 
 BANDS = 11
 ROWS = 3
+LEADERS = 4  # that a group of near copies, which fills many buckets, gets in each round
 SIMILARITY = 80  # per cent of the union
 SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>"
 
@@ -135,7 +136,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
         placed = cut_lineage(members.join(parts, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
         again = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("lead"))
+                                              F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("bucket", F.lit(LEADERS)), F.lit(turn))).alias("lead"))
                  .where("low < high").select("bucket", "lead"))
         again = cut_lineage(again, "leaders")
         asked = (placed.join(again, "bucket").where("component != lead.component")
