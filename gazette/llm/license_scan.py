@@ -18,7 +18,7 @@ from gazette.llm.text_arrays import LOWER, Words, mix, pieces, sliding, text_byt
 
 GRAM = 3  # words in a fingerprint
 WINDOW = 2  # neighbouring runs of which one is kept: a shared run of GRAM + WINDOW - 1 words is never missed
-BAND = 12  # words that may be added or missing up to any place
+BAND = 12  # words that may be added or missing up to any place, in short templates one in four
 COVERED = 0.8
 
 #: Customary notices and short licenses by SPDX identifier.
@@ -82,16 +82,18 @@ class Index:
                        for i in hit for j in range(low[i], high[i])})
 
 
-def align(text: np.ndarray, template: np.ndarray, begin: int, band: int = BAND) -> tuple[int, int, int]:
+def align(text: np.ndarray, template: np.ndarray, begin: int, free: int = 0) -> tuple[int, int, int]:
     """(words in common, first word, word after the last) of the best banded alignment at ``begin`` in ``text``.
 
+    Words of the text before ``free`` take no part.
     Most common words win, then the shortest stretch of text. Words that only one side has are skipped.
     """
     best: dict[int, tuple[int, int, int]] = {}  # by next word of the text: common words, minus stretch, first word
     top = (0, 0, 0, 0)
+    band = min(BAND, 1 + len(template) // 4)
     for i, word in enumerate(template.tolist()):
         row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, begin + i - band), min(len(text), begin + i + band + 1)):
+        for j in range(max(free, begin + i - band), min(len(text), begin + i + band + 1)):
             options = [x for x in (best.get(j + 1), row.get(j)) if x]
             if int(text[j]) == word:
                 common, _, first = best.get(j, (0, 0, j))
@@ -120,12 +122,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covere
                 _, offsets = text_bytes(piece.column("text"))
                 for doc, template, begin in known.candidates(words):
                     first, end = words.first[doc], words.first[doc + 1]
-                    if last[:2] == (doc, template) and begin < last[2] - BAND:
-                        continue  # within the place just found
-                    common, start, stop = align(words.hash[first:end], known.words[template], int(begin - first))
-                    if common < covered * len(known.words[template]) or last[:2] == (doc, template) and start < last[2] - first:
+                    first, end = int(words.first[doc]), int(words.first[doc + 1])
+                    free = last[2] if last[:2] == (doc, template) else 0
+                    common, start, stop = align(words.hash[first:end], known.words[template], begin - first, free)
+                    if common < covered * len(known.words[template]):
                         continue
-                    last = (doc, template, int(first + stop))
+                    last = (doc, template, stop)
                     rows.append((ids[doc].as_py(), known.names[template], common / len(known.words[template]), common,
                                  int(words.start[first + start] - offsets[doc]), int(words.end[first + stop - 1] - offsets[doc])))
                 columns = zip(*rows, strict=True) if rows else [()] * 6

@@ -25,20 +25,16 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: Rule name -> condition under which it votes "poor"; else it abstains.
+#: Rule name -> SQL condition under which it votes "poor"; else it abstains.
 RULES = {
-    "length": F.col("n_words") < MIN_WORDS // 5,
-    "word_length": ~_share("word_chars", "n_words").between(2, 12),
-    "symbols": _share("n_symbols", "n_words") > 0.1,
-    "symbol_text": _share("n_symbols", "word_chars") > 0.05,
-    "capitals": _share("n_capitals", "word_chars") > 0.3,
-    "repeated_words": _share("n_repeat_words", "n_words") > 0.3,
-    "repeated_lines": _share("n_dup_lines", "n_lines") > 0.5,
-    "distinct_words": _share("n_distinct", "n_words") < 0.05,
+    "length": "n_words < 10",
+    "word_length": "word_chars not between 2 * n_words and 12 * n_words",
+    "symbols": "n_symbols > 0.1 * n_words",
+    "symbol_text": "n_symbols > 0.05 * word_chars",
+    "capitals": "n_capitals > 0.3 * word_chars",
+    "repeated_words": "n_repeat_words > 0.3 * n_words",
+    "repeated_lines": "n_dup_lines > 0.5 * n_lines",
+    "distinct_words": "n_distinct < 0.05 * n_words",
 }
 #: Assumed before seeing votes: the share of clean documents, and how often a rule votes on clean and on poor ones.
 CLEAN, VOTES_ON = 0.9, {True: 0.002, False: 0.25}
@@ -128,11 +124,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged each. An empty table gives no rows.
     """
     counted = cut_lineage(text_properties(docs), "text-properties")
-    seen = counted.select(*[v.alias(name) for name, v in RULES.items()]).groupBy(*RULES).count().collect()
+    seen = counted.select(*[F.expr(rule).alias(name) for name, rule in RULES.items()]).groupBy(*RULES).count().collect()
     prior, voted, silent = estimate([(tuple(r)[:-1], r["count"]) for r in seen], len(RULES))
     odds = F.lit(prior)
     for rule, v, s in zip(RULES.values(), voted, silent, strict=True):
-        odds += F.when(rule, v).otherwise(s)
+        odds += F.when(F.expr(rule), v).otherwise(s)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (counted.withColumns({"base_failed": failed, "p_clean": 1 / (1 + F.exp(-odds))})
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_clean") >= KEEP_AT))
