@@ -20,11 +20,17 @@ def _edges(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour at most, which itself has none."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node that an edge (a, b) links to another; component is its smallest node."""
     links = cut_lineage(edges.where(F.col(a) != F.col(b)).select(*_edges(a, b)).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "large-star")
         large = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -32,10 +38,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         smallest = cut_lineage(large.groupBy("u").agg(F.min("v").alias("m")), "small-star")
         small = large.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = cut_lineage(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
-        if now == state:
-            break
-        state = now
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
