@@ -5,7 +5,7 @@ collections of band keys are computed, and each pair of a key from one and a key
 makes a table: ``BANDS**2`` tables from ``2 * BANDS * ROWS`` minhashes.
 
 A bucket of a table never yields its pairs. Its members are compared with one of them, the
-leader, and links are confirmed on the full word sets. Buckets whose members then
+leader: bits of their minhashes sort out most unlike texts, and links are confirmed on the full word sets. Buckets whose members then
 still lie in several components get another leader, round by round, until a round finds no link.
 Documents with equal sets are one node from the start. Work thus grows with the number of
 documents, also where a group of copies holds a third of them.
@@ -14,11 +14,13 @@ documents, also where a group of copies holds a third of them.
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import reduce
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.text_arrays import mix, pieces, words_of
@@ -29,7 +31,8 @@ BANDS = 11
 ROWS = 3
 LEADERS = 4  # that a group of near copies, which fills many buckets, gets in each round
 SIMILARITY = 80  # per cent of the union
-SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>"
+PLANES = 6  # bits kept of each of 64 minhashes, the k-th bits of all in the k-th number of a sketch
+SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch array<long>"
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, 2 * BANDS * ROWS, 1), dtype=np.uint64)
 
@@ -76,15 +79,28 @@ def _signatures(width: int):
                 bands = low[:, :, 0]
                 for k in range(1, ROWS):
                     bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + low[:, :, k])
+                hashes = low.reshape(len(low), -1)[:, :64]
+                place = np.arange(64, dtype=np.uint64)
+                sketch = np.stack([((hashes >> np.uint64(k) & np.uint64(1)) << place).sum(1, dtype=np.uint64) for k in range(PLANES)], axis=1)
                 lists = lambda part: pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, part.size + 1, BANDS, dtype=np.int32)), pa.array(np.ascontiguousarray(part).reshape(-1).view(np.int64)))
+                    pa.array(np.arange(len(part) + 1, dtype=np.int32) * part.shape[1]),
+                    pa.array(np.ascontiguousarray(part).reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     lists(bands[:, :BANDS]), lists(bands[:, BANDS:])], ["doc_id", "n_shingles", "digest", "a", "b"])
+                     lists(bands[:, :BANDS]), lists(bands[:, BANDS:]), lists(sketch)],
+                    ["doc_id", "n_shingles", "digest", "a", "b", "sketch"])
 
     return sign
 
 
+def _may_link(similarity: int) -> Column:
+    """Whether the sketches ``x`` and ``y`` agree in as many minhashes as all but one in a million linked pairs do."""
+    share = similarity / 100
+    least = math.floor(64 * share - 5 * math.sqrt(64 * share * (1 - share)))
+    differ = reduce(Column.bitwiseOR, (F.col("x")[k].bitwiseXOR(F.col("y")[k]) for k in range(PLANES)))
+    return F.bit_count(differ) <= 64 - least
+
+
 def _confirm(width: int, similarity: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,25 +127,38 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     signed = cut_lineage(docs.mapInArrow(_signatures(width), SIGNATURE), "signatures")
     sets = signed.where("n_shingles > 0")
     first = cut_lineage(sets.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("a", "doc_id").alias("a"),
-                                                   F.min_by("b", "doc_id").alias("b")), "sets")
+                                                   F.min_by("b", "doc_id").alias("b"),
+                                                   F.min_by("sketch", "doc_id").alias("sketch")), "sets")
     keys = first.select("node", "b", F.posexplode("a").alias("i", "ka")).select(
         "node", "i", "ka", F.posexplode("b").alias("j", "kb")).select("node", F.xxhash64("i", "j", "ka", "kb").alias("bucket"))
     leaders = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     members = cut_lineage(keys.join(leaders.select("bucket", "leader"), "bucket"), "buckets")
 
-    texts = docs.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links, tried = None, None
-    asked = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    sketches = cut_lineage(first.select("node", "sketch"), "sketches")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) that are worth reading."""
+        return (pairs.distinct().join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b")
+                .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
+                .where(_may_link(similarity)).select("a", "b"))
+
+    parts, tried = None, None
+    asked = alike(members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")))
     turn = 0
     while True:
         asked = cut_lineage(asked, "candidates")
+        if asked.isEmpty():
+            break
         tried = asked if tried is None else tried.unionByName(asked)
+        wanted = asked.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
         pairs = (asked.join(texts.withColumnRenamed("doc_id", "b"), "b")
                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a"))
-        found = cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
-        if found.isEmpty():
+        links = cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
+        if links.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
+        if parts is not None:
+            links = links.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
         parts = cut_lineage(connected_components(links), "components")
         # Buckets that still span components: a new leader, and the members that it is not yet joined with.
         turn += 1
@@ -139,12 +168,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
                                               F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("bucket", F.lit(LEADERS)), F.lit(turn))).alias("lead"))
                  .where("low < high").select("bucket", "lead"))
         again = cut_lineage(again, "leaders")
-        asked = (placed.join(again, "bucket").where("component != lead.component")
-                 .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
+        asked = alike(placed.join(again, "bucket").where("component != lead.component")
+                      .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
+                      ).join(tried, ["a", "b"], "left_anti")
 
     nodes = first.select("digest", "node")
-    if links is not None:
+    if parts is not None:
         nodes = nodes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     else:
         nodes = nodes.select("digest", F.col("node").alias("component_id"))
