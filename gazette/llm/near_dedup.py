@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
         if asked.isEmpty():
             break
         tried = asked if tried is None else tried.unionByName(asked)
-        wanted = asked.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        wanted = asked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
         pairs = (asked.join(texts.withColumnRenamed("doc_id", "b"), "b")
                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a"))
