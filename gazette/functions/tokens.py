@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.functions.text import strip_space
+from gazette.functions.times import epoch_second
 
 KEY_CONF = "spark.gazette.token.key"
 KEY_ENV = "GAZETTE_TOKEN_KEY"
@@ -74,11 +75,6 @@ def base64url_decode(segment: Column) -> Column:
     return F.when(ok, F.try_to_binary(F.translate(segment, "-_", "+/"), F.lit("base64")))
 
 
-def epoch_second(ts: Column) -> Column:
-    """Whole epoch seconds of a UTC ``TIMESTAMP_NTZ``, independent of the session zone."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def _json_type(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.requests import vote_from_flags
 from gazette.operators.ordered import SeqBuckets, dense_rank_by
-from gazette.plans.replay import whole_second
+from gazette.functions.times import whole_second
 from gazette.schemas import ARTICLE_COLUMNS, REACTION_COLUMNS
 from gazette.session import cut_lineage
 

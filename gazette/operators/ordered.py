@@ -23,28 +23,36 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Contiguous buckets of an order key: ``(value - low) div width``."""
+    """Contiguous buckets of an order key that begin at ``cuts``; ``low`` is its smallest value."""
 
     low: int
-    width: int
+    cuts: tuple[int, ...] = ()
 
     def bucket(self, col: str | Column) -> Column:
+        """How many cuts are not above the value, by binary search; NULL for NULL."""
         c = F.col(col) if isinstance(col, str) else col
-        wide = c.cast("decimal(38,0)")
-        return F.floor((wide - F.lit(self.low).cast("decimal(38,0)")) / F.lit(self.width)).cast("bigint")
+        found = F.lit(0)
+        if self.cuts:
+            cuts = F.lit(list(self.cuts)).cast("array<bigint>")
+            steps = F.lit([1 << k for k in reversed(range(len(self.cuts).bit_length()))])
+            found = F.aggregate(steps, found, lambda at, step: at + F.when(F.get(cuts, at + step - 1) <= c, step).otherwise(0))
+        return F.when(c.isNotNull(), found.cast("bigint"))
 
     @classmethod
     def of(cls, df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> "SeqBuckets":
-        """Buckets holding about ``rows_per_bucket`` rows each (one small aggregate job)."""
+        """Buckets of about ``rows_per_bucket`` rows each, however unevenly the values lie.
+
+        One small aggregate, and for several buckets another for the quantiles to cut at.
+        """
         spark = df.sparkSession
         target = rows_per_bucket or int(spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
-        row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-        low, high, n = row[0], row[1], row[2]
-        if low is None:
-            return cls(0, 1)
-        buckets = max(1, math.ceil(n / max(1, target)))
-        width = min(2 ** 63 - 1, max(1, math.ceil((int(high) - int(low) + 1) / buckets)))
-        return cls(int(low), int(width))
+        low, n = df.agg(F.min(order_col), F.count(order_col)).first()
+        buckets = math.ceil(n / max(1, target))
+        if buckets < 2:
+            return cls(int(low or 0))
+        shares = [i / buckets for i in range(1, buckets)]
+        cuts = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * buckets))).first()[0]
+        return cls(int(low), tuple(sorted({int(c) for c in cuts})))
 
 
 def _null_free(df: DataFrame, cols: list[str]) -> tuple[list[Column], list[str]]:

@@ -38,6 +38,15 @@ def restrict_ids(df: DataFrame, ids: DataFrame | Iterable[int] | None, key: str
     return df.where(F.col(key).isin([int(i) for i in ids]))
 
 
+def _votes_on(reactions: DataFrame, ids: DataFrame | Iterable[int] | None) -> DataFrame:
+    """Votes from which those on ``ids`` are counted.
+
+    A table of ids meets the counts, not the votes: a join by article would bring all votes
+    on a very popular one into one task.
+    """
+    return reactions if isinstance(ids, DataFrame) else restrict_ids(reactions, ids)
+
+
 def _sorted_names(names: Column) -> Column:
     """Sorted, comma-joined names; NULL when the list is empty."""
     arr = F.array_sort(names)
@@ -109,8 +118,8 @@ def publisher_feed(articles: DataFrame, reactions: DataFrame) -> DataFrame:
 
 
 def publisher_detail(articles: DataFrame, reactions: DataFrame, ids) -> DataFrame:
-    """The publisher view for chosen ids; the filter is applied to both inputs."""
-    return publisher_feed(restrict_ids(articles, ids), restrict_ids(reactions, ids))
+    """The publisher view for chosen ids."""
+    return publisher_feed(restrict_ids(articles, ids), _votes_on(reactions, ids))
 
 
 def moderator_feed(articles: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -124,8 +133,8 @@ def moderator_feed(articles: DataFrame, reactions: DataFrame) -> DataFrame:
 
 
 def moderator_detail(articles: DataFrame, reactions: DataFrame, ids) -> DataFrame:
-    """The moderator view for chosen ids; the filter is applied to both inputs."""
-    return moderator_feed(restrict_ids(articles, ids), restrict_ids(reactions, ids))
+    """The moderator view for chosen ids."""
+    return moderator_feed(restrict_ids(articles, ids), _votes_on(reactions, ids))
 
 
 def view_for_role(articles: DataFrame, reactions: DataFrame, role: str | None, ids=None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.requests import vote_from_flags
+from gazette.functions.times import whole_second
 from gazette.operators.ordered import SeqBuckets, dense_rank_by, keyed_prefix
 from gazette.schemas import ARTICLE_COLUMNS, REACTION_COLUMNS
 from gazette.session import cut_lineage
@@ -52,11 +53,6 @@ def status_of(outcome: Column) -> Column:
     return expr.cast("int")
 
 
-def whole_second(ts: Column) -> Column:
-    """A ``TIMESTAMP_NTZ`` cut down to the whole second, independent of the session zone."""
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
 @dataclass
 class Replay:
     """A judged log and everything derived from it."""

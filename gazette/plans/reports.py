@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.functions.times import epoch_micros, whole_hour
 from gazette.operators.views import publisher_feed
 from gazette.plans.replay import Replay, status_of
 
 SUCCESS = ("created", "updated", "voted", "deleted")
 
 
-def whole_hour(ts) -> F.Column:
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"), F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
 def hourly_outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Requests per (hour of ts, outcome); ``outcomes`` has ``ts`` and ``outcome``."""
     return (outcomes.groupBy(whole_hour(F.col("ts")).alias("hour"), "outcome")
@@ -57,11 +54,11 @@ def article_lifetimes(replay: Replay) -> DataFrame:
 
 def orphaned_votes_after_replay(replay: Replay, final_articles: DataFrame, final_reactions: DataFrame) -> DataFrame:
     """Per missing article after the replay: its leftover vote rows."""
-    orphans = final_reactions.join(final_articles.select("article_id"), "article_id", "left_anti")
-    per_id = orphans.groupBy("article_id").agg(
+    per_id = final_reactions.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("vote") == 1).alias("likes"),
-        F.count_if(F.col("vote") == -1).alias("dislikes"))
+        F.count_if(F.col("vote") == -1).alias("dislikes")
+    ).join(final_articles.select("article_id"), "article_id", "left_anti")
     died = replay.lifetimes.where(F.col("died_seq").isNotNull()).select("article_id", F.lit(True).alias("d"))
     return (per_id.join(died, "article_id", "left")
             .select("article_id", "rows", "likes", "dislikes",
@@ -128,7 +125,7 @@ def request_latency_by_outcome(judged: DataFrame, arrivals: DataFrame, accuracy:
     so a hot hour is never gathered whole into one task.
     """
     lat = judged.select("seq", "ts", "outcome").join(arrivals.select("seq", "received_at"), "seq", "left")
-    secs = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / F.lit(1e6)
+    secs = (epoch_micros(F.col("received_at")) - epoch_micros(F.col("ts"))) / F.lit(1e6)
     per_hour = lat.groupBy(whole_hour(F.col("ts")).alias("hour"), "outcome").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(secs).alias("timed_requests"),

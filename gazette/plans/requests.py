@@ -2,7 +2,7 @@
 
 Every job here starts by collapsing repeated deliveries to one row per
 ``seq`` (a map-side-combined aggregation keyed on ``seq``), then derives
-typed columns with built-in expressions. Only the HMAC check leaves the JVM.
+typed columns with built-in expressions.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.requests import article_id_param, body_content, has_param, vote_from_flags
+from gazette.functions.times import epoch_micros
 from gazette.functions.tokens import with_token_columns
+from gazette.operators.ordered import SeqBuckets, keyed_prefix, suffix_min_by_seq
 from gazette.schemas import REQUEST_COLUMNS
+from gazette.session import cut_lineage
 
 RAW_COLUMNS = ["seq", "ts", "received_at", "method", "auth_header", "params", "body"]
 SERVICE_METHODS = ["GET", "POST", "PUT", "PATCH", "DELETE"]
@@ -85,9 +88,9 @@ def token_sessions(raw_requests: DataFrame, key) -> DataFrame:
 def unknown_token_users(raw_requests: DataFrame, accounts: DataFrame, key) -> DataFrame:
     """Names in valid tokens with no account of exactly that name, and their use."""
     valid = _valid(raw_requests, key).select("seq", "ts", F.col("tok_username").alias("username"))
-    unknown = valid.join(accounts.select("username"), "username", "left_anti")
-    return unknown.groupBy("username").agg(
+    use = valid.groupBy("username").agg(
         F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return use.join(accounts.select("username"), "username", "left_anti")
 
 
 def stale_token_roles(raw_requests: DataFrame, accounts: DataFrame, key) -> DataFrame:
@@ -133,7 +136,7 @@ def validate_content(requests: DataFrame) -> DataFrame:
 def request_issues(requests: DataFrame, raw_distinct: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
     """Per seq, the sorted names of the input rules the request breaks (may be empty)."""
     raw = raw_distinct.select("seq", F.col("params").isNull().alias("params_null"),
-                              F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")).alias("delay_us"))
+                              (epoch_micros(F.col("received_at")) - epoch_micros(F.col("ts"))).alias("delay_us"))
     r = requests.join(raw, "seq")
     flags_ok = F.col("has_like") != F.col("has_dislike")
     rules = [
@@ -153,40 +156,38 @@ def late_arrivals(raw_requests: DataFrame) -> DataFrame:
     """Distinct log rows with a later-seq row that arrived strictly earlier.
 
     ``overtaken_by`` counts the distinct larger seqs received strictly
-    earlier. The suffix minimum of arrival times over seq order finds late
-    rows; their overtakers are then found with a band join on arrival time,
-    so only rows between the suffix minimum and the row's own arrival are
-    compared.
+    earlier. Rows that neither overtake nor are overtaken drop out first, so an
+    orderly log costs little however long it is.
     """
-    from gazette.operators.ordered import suffix_min_by_seq  # local import keeps module graph flat
-
-    log = distinct_log(raw_requests).select("seq", "ts", "received_at")
-    with_min = suffix_min_by_seq(log, "seq", "received_at", "later_min_received")
-    late = with_min.where(F.col("later_min_received") < F.col("received_at"))
-    overtakers = _count_overtakers(late, log)
-    return (late.join(overtakers, "seq", "left")
+    log = distinct_log(raw_requests).select(
+        "seq", (-F.col("seq")).alias("back"), "ts", "received_at", epoch_micros(F.col("received_at")).alias("arrival"))
+    log = cut_lineage(log, "arrivals")
+    marked = suffix_min_by_seq(log, "seq", "arrival", "next_arrival")
+    marked = suffix_min_by_seq(marked.withColumn("earlier", -F.col("arrival")), "back", "earlier", "last_arrival")
+    moved = cut_lineage(marked.where("next_arrival < arrival or -last_arrival > arrival").select(log.columns), "out-of-order")
+    return (moved.join(_count_overtakers(moved), "seq")
             .select("seq", "ts", "received_at",
-                    (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / 1e6).alias("delay_seconds"),
-                    F.coalesce("overtaken_by", F.lit(0)).cast("bigint").alias("overtaken_by")))
+                    ((F.col("arrival") - epoch_micros(F.col("ts"))) / 1e6).alias("delay_seconds"), "overtaken_by"))
 
 
-def _count_overtakers(late: DataFrame, log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """For each late row, the number of rows with larger seq and strictly earlier arrival.
+def _count_overtakers(moved: DataFrame) -> DataFrame:
+    """(seq, overtaken_by) for each row that rows with a larger seq and an earlier ``arrival`` overtook.
 
-    Band join: each late row is expanded to the hour buckets of arrival time
-    between the earliest later arrival and its own arrival; log rows join on
-    the bucket, so the work is bounded by the lateness window, not the log.
+    Of two arrivals the earlier one has a 0 where the other has a 1 at the highest bit in which
+    they differ. So each row appears once for each bit, grouped with those that agree in the
+    bits above it, and running counts of the 0 rows by descending seq give the
+    overtakers of each 1 row. Work grows with the rows, not with the pairs.
     """
-    b = F.lit(bucket_seconds)
-    probe = late.select(
-        F.col("seq").alias("late_seq"), F.col("received_at").alias("late_received"),
-        F.explode(F.sequence(F.floor(F.unix_micros(F.col("later_min_received").cast("timestamp")) / 1e6 / b),
-                             F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / 1e6 / b))).alias("bucket"))
-    rows = log.select("seq", "received_at",
-                      F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / 1e6 / b).alias("bucket"))
-    pairs = probe.join(rows, "bucket").where(
-        (F.col("seq") > F.col("late_seq")) & (F.col("received_at") < F.col("late_received")))
-    return pairs.groupBy(F.col("late_seq").alias("seq")).agg(F.count(F.lit(1)).alias("overtaken_by"))
+    first, last = moved.agg(F.min("arrival"), F.max("arrival")).first()
+    bits = (last - first).bit_length() if first is not None else 0
+    placed = (moved.select("seq", "back", (F.col("arrival") - F.lit(first or 0)).alias("at"),
+                           F.explode(F.sequence(F.lit(0), F.lit(max(bits, 1) - 1))).alias("bit"))
+              .select("seq", "back", "bit", F.expr("shiftright(at, bit + 1)").alias("above"),
+                      F.expr("shiftright(at, bit) & 1").alias("one")))
+    counted = keyed_prefix(placed, ["bit", "above"], "back", SeqBuckets.of(moved, "back"),
+                           sums={"overtakers": 1 - F.col("one")})
+    return (counted.where("one = 1").groupBy("seq").agg(F.sum("overtakers").cast("bigint").alias("overtaken_by"))
+            .where("overtaken_by > 0"))
 
 
 def dedupe_request_log(raw_requests: DataFrame) -> tuple[DataFrame, DataFrame]:

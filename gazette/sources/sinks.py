@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette import schemas
+from gazette.functions.times import second_text
 from gazette.sources.tables import ARTICLE_COUNTER
 
 
@@ -43,7 +44,9 @@ def feed_json_column(view: DataFrame) -> F.Column:
     fields = []
     for field in view.schema.fields:
         col = F.col(field.name)
-        if field.dataType.typeName().startswith("timestamp"):
+        if field.dataType.typeName() == "timestamp_ntz":
+            col = second_text(col)
+        elif field.dataType.typeName() == "timestamp":
             col = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
         fields.append(col.alias(field.name))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -74,3 +74,15 @@ def test_dense_rank_and_suffix_min(spark):
     for i, r in enumerate(ordered):
         later = [x[4] for x in ordered[i + 1:] if x[4] is not None]
         assert mins[r[0]] == (min(later) if later else None)
+
+
+@pytest.mark.parametrize("far", [[10 ** 15], [-10 ** 15], []])
+def test_buckets_hold_equal_shares_of_uneven_values(spark, far):
+    values = list(range(500)) + list(range(10_000, 1_000_000, 2_000)) + far
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "seq long")
+    buckets = SeqBuckets.of(df, "seq", rows_per_bucket=100)
+    found = df.select("seq", buckets.bucket("seq").alias("b")).collect()
+    assert [r["b"] for r in found if r["seq"] is None] == [None]
+    ordered = [r["b"] for r in sorted((r for r in found if r["seq"] is not None), key=lambda r: r["seq"])]
+    assert ordered == sorted(ordered)
+    assert max(ordered.count(b) for b in set(ordered)) <= 200
