@@ -6,9 +6,10 @@ makes a table: ``BANDS**2`` tables from ``2 * BANDS * ROWS`` minhashes.
 
 A bucket of a table never yields its pairs. Its members are compared with one of them, the
 leader: bits of their minhashes sort out most unlike texts, and links are confirmed on the full word sets. Buckets whose members then
-still lie in several components get another leader, round by round, until a round finds no link.
-Documents with equal sets are one node from the start. Work thus grows with the number of
-documents, also where a group of copies holds a third of them.
+still lie in several components get another leader, round by round, as long as leaders join many of them.
+This makes large groups of copies one component cheaply. What then still shares a bucket with a text of another
+component, such as pages made from one template, is compared through its rarest shingles, which no link can do without.
+Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 
 from gazette.llm.text_arrays import mix, pieces, words_of
 from gazette.operators.graph import connected_components
+from gazette.operators.similarity import pairs_between_components
 from gazette.session import cut_lineage
 
 BANDS = 11
 ROWS = 3
 LEADERS = 4  # that a group of near copies, which fills many buckets, gets in each round
+JOINED = 0.1  # share of links among a round's pairs from which on another round of leaders pays
 SIMILARITY = 80  # per cent of the union
 PLANES = 6  # bits kept of each of 64 minhashes, the k-th bits of all in the k-th number of a sketch
 SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch array<long>"
@@ -114,6 +117,20 @@ def _confirm(width: int, similarity: int):
     return confirm
 
 
+def _shingle_rows(width: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                found = list(shingle_sets(piece.column("text"), width))
+                sizes = np.array([len(x) for x in found], np.int64)
+                of = lambda values: pa.array(np.repeat(values, sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [of(piece.column("node").to_numpy()), of(piece.column("component").to_numpy()), of(sizes),
+                     pa.array(np.concatenate(found).view(np.int64))], ["node", "component", "size", "shingle"])
+
+    return rows
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """Component of each row of ``docs`` (doc_id, text; others ignored) under near-duplicate links.
 
@@ -142,28 +159,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
                 .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
                 .where(_may_link(similarity)).select("a", "b"))
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+        pairs = (pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
+                 .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a"))
+        return cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
+
+    def joined(parts: DataFrame | None, links: DataFrame) -> DataFrame:
+        if parts is not None:
+            links = links.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return cut_lineage(connected_components(links), "components")
+
+    def place(members: DataFrame, parts: DataFrame | None) -> DataFrame:
+        component = F.col("node")
+        if parts is not None:
+            members, component = members.join(parts, "node", "left"), F.coalesce("component", "node")
+        return cut_lineage(members.select("bucket", "node", component.alias("component")), "placed")
+
     parts, tried = None, None
     asked = alike(members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")))
     turn = 0
     while True:
         asked = cut_lineage(asked, "candidates")
-        if asked.isEmpty():
+        n_asked = asked.count()
+        if not n_asked:
             break
         tried = asked if tried is None else tried.unionByName(asked)
-        wanted = asked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-        pairs = (asked.join(texts.withColumnRenamed("doc_id", "b"), "b")
-                 .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a"))
-        links = cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
-        if links.isEmpty():
+        links = confirmed(asked)
+        n_links = links.count()
+        if n_links:
+            parts = joined(parts, links)
+        if n_links < JOINED * n_asked:
             break
-        if parts is not None:
-            links = links.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        parts = cut_lineage(connected_components(links), "components")
         # Buckets that still span components: a new leader, and the members that it is not yet joined with.
         turn += 1
-        placed = cut_lineage(members.join(parts, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
+        placed = place(members, parts)
         again = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("bucket", F.lit(LEADERS)), F.lit(turn))).alias("lead"))
                  .where("low < high").select("bucket", "lead"))
@@ -172,6 +203,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
                       .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
                       ).join(tried, ["a", "b"], "left_anti")
 
+    # The first leaders met all others of their buckets. Whoever else shares a bucket across components may still be linked.
+    rest = place(members.where("node != leader"), parts)
+    apart = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = cut_lineage(rest.join(apart, "bucket", "left_semi").select("node", "component").distinct(), "apart")
+    if not rest.isEmpty():
+        shingles = docs.join(rest, F.col("doc_id") == F.col("node")).select("node", "component", "text").mapInArrow(
+            _shingle_rows(width), "node long, component long, size long, shingle long")
+        asked = alike(pairs_between_components(shingles, similarity / 100))
+        if tried is not None:
+            asked = asked.join(tried, ["a", "b"], "left_anti")
+        links = confirmed(cut_lineage(asked, "candidates"))
+        if not links.isEmpty():
+            parts = joined(parts, links)
+
     nodes = first.select("digest", "node")
     if parts is not None:
         nodes = nodes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
