@@ -1,7 +1,8 @@
 """Turn web pages into the text that a reader sees, keeping its layout.
 
 A page becomes a tree first. Tags that HTML lets authors leave out are implied: a new paragraph,
-list item, row or cell ends the open one, and what a closing tag skips is closed with it. Hidden
+list item, row or cell ends the open one, the first text or tag of the body ends the head, and what a
+closing tag skips is closed with it. Hidden
 parts are dropped: scripts, styles and the like, ``hidden`` elements and those styled away.
 The tree is then laid out: blocks on lines of their own with a blank line between paragraphs,
 list items with their mark and depth, table cells in aligned columns.
@@ -20,10 +21,11 @@ from gazette.llm.text_arrays import pieces
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)style\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 INVISIBLE = {"head", "script", "style", "template", "noscript", "iframe", "noembed", "noframes", "object", "svg", "title", "datalist"}
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Blocks that stand apart by a blank line, and those on lines of their own.
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
@@ -50,7 +52,8 @@ class Node:
 
 
 def _is_hidden(attributes: str) -> bool:
-    return any(not m[1] or HIDDEN_STYLE.search(m[1]) for m in HIDDEN_ATTRIBUTE.finditer(attributes))
+    values = {name.lower(): value for name, value in reversed(ATTRIBUTE.findall(attributes))}  # the first of a name counts
+    return "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
 
 
 def _end(stack: list[Node], kinds: set[str], stops: set[str]) -> None:
@@ -63,12 +66,18 @@ def _end(stack: list[Node], kinds: set[str], stops: set[str]) -> None:
             return
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    if stack[-1].tag == "head" and not text.isspace() and text:
+        stack.pop()
+    stack[-1].inside.append(text)
+
+
 def build_tree(page: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
     while match := TOKEN.search(page, at):
         if match.start() > at:
-            stack[-1].inside.append(page[at:match.start()])
+            _add_text(stack, page[at:match.start()])
         at = match.end()
         if not match[2]:
             continue
@@ -78,6 +87,8 @@ def build_tree(page: str) -> Node:
             continue
         if tag == "html":  # the root
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in BLOCKS:
             _end(stack, {"p"}, {"td", "th", "li", "table", "div", "blockquote"})
         if tag in ENDS:
@@ -90,7 +101,7 @@ def build_tree(page: str) -> Node:
             at = close.end() if close else len(page)
         elif tag not in VOID:
             stack.append(node)
-    stack[-1].inside.append(page[at:])
+    _add_text(stack, page[at:])
     return root
 
 
@@ -165,15 +176,24 @@ def lay_out(root: Node, tables: int = 0) -> str:
     return "".join(layout.out)
 
 
+def _is_loose(part: Node | str) -> bool:
+    """Whether a part of a row is text or inline markup outside its cells."""
+    return isinstance(part, str) or part.tag not in BLOCKS and not any(isinstance(x, Node) and x.tag in {"td", "th"} for x in part.inside)
+
+
 def _table(table: Node, tables: int) -> str:
-    """Rows as lines, with cells padded to the width of their column; what stands outside rows comes first."""
+    """Rows as lines, with cells padded to the width of their column; what stands outside cells comes first."""
     rows, other = [], Node("div")
     for part in table.inside:
         for row in part.inside if isinstance(part, Node) and part.tag in SECTIONS and not part.hidden else [part]:
             if not isinstance(row, Node) or row.tag != "tr":
                 other.inside.append(row)
             elif not row.hidden:
-                cells = [x for x in row.inside if isinstance(x, Node) and not x.hidden]
+                loose = Node("div")
+                loose.inside = [x for x in row.inside if _is_loose(x)]
+                if any(isinstance(x, Node) or x.strip() for x in loose.inside):
+                    other.inside.append(loose)
+                cells = [x for x in row.inside if not _is_loose(x) and not x.hidden]
                 rows.append([" ".join(lay_out(x, tables).split()) for x in cells])
     widths = [min(WIDEST, max(len(row[i]) for row in rows if i < len(row))) for i in range(max(map(len, rows), default=0))]
     lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]

@@ -39,6 +39,14 @@ def test_page_layout():
                                "Name       Age\nBo         5\nChristina  41\n\nend < 3")
 
 
+def test_visible_text_is_kept():
+    assert page_text("""<div title="A hidden gem">a</div><div class='menu hidden large'>b</div><p data-x="style=display:none">c""") == "a\nb\n\nc"
+    assert page_text("""<p title="x" hidden>a</p><p HIDDEN=''>b</p><p class=x style='color: red; display:none'>c</p>d""") == "d"
+    assert page_text("<head><meta charset=utf-8><title>no</title><p>One<p>Two") == "One\n\nTwo"
+    assert page_text("<head><style>no</style>\n<noscript><img></noscript> Just text") == "Just text"
+    assert page_text("<table><tr>see <b>this</b> row<td>1<td>2</tr><tr><td>3<td>4</table>") == "see this row\n1  2\n3  4"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "<table>" * 60 + "x"), (5, "</p></div>cut <a href='"), (5, "</p></div>cut <a href='")]
     got = [(r["page_id"], r["text"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]
