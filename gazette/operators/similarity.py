@@ -4,8 +4,8 @@ Words are maximal non-space runs of the NFC, lower-cased content; an article's s
 are its distinct 5-word sequences as 64-bit hashes, or its whole text if it has fewer words.
 Articles with equal shingles are one node. Nodes whose MinHash signatures
 agree in a whole band share a bucket, where each is compared with the bucket's smallest and
-largest id rather than with all others, so work and output stay linear in the number
-of articles. Links are confirmed on the exact Jaccard similarity. All steps are built-in
+largest id first, which joins most groups of copies. Those that then still share a bucket with an
+article of another group are compared through their rarest shingles. Links are confirmed on the exact Jaccard similarity. All steps are built-in
 expressions; only NFC normalisation runs in a pandas UDF.
 """
 
@@ -79,10 +79,22 @@ def near_copy_groups(articles: DataFrame, bands: int = BANDS, rows: int = ROWS_P
     ends = cut_lineage(keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "buckets")
     asked = (keys.join(ends, "bucket").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    pairs = (asked.join(nodes.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-             .join(nodes.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
     alike = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    found = connected_components(pairs.where(alike >= min_jaccard).select("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(nodes.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+                .join(nodes.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
+                .where(alike >= min_jaccard).select("a", "b"))
+
+    found = cut_lineage(connected_components(confirmed(asked)), "components")
+    rest = cut_lineage(keys.join(ends, "bucket").where("node != low and node != high").join(found, "node", "left")
+                       .select("bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
+    apart = rest.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    rest = cut_lineage(rest.join(apart, "bucket", "left_semi").select("node", "component").distinct(), "apart")
+    if not rest.isEmpty():
+        shingles = nodes.join(rest, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        links = confirmed(pairs_between_components(shingles, min_jaccard))
+        found = connected_components(links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     groups = cut_lineage(nodes.select("digest", "node").join(found, "node", "left")
                          .select("digest", F.coalesce("component", "node").alias("group_id")), "text-groups")
     placed = cut_lineage(sets.select("article_id", "digest").join(groups, "digest", "left")

@@ -138,6 +138,16 @@ def test_near_copy_groups_against_all_pairs(spark, data_root, source):
     assert source != "made_up" or sum(j >= 0.85 for j in alike.values()) >= 50
 
 
+def test_near_copies_among_articles_of_one_template(spark):
+    # Made up for the test: any two articles share 300 of 430 shingles, just too few for a link;
+    # ten pairs in the middle also share the first word after the template, and with it the one that is missing.
+    template = [f"t{i}" for i in range(304)]
+    group = {a: a if a < 40 or a >= 60 else a - a % 2 for a in range(100)}
+    rows = [(a, T0, " ".join([*template, f"first{group[a]}", *(f"a{a}x{i}" for i in range(64))]), "writer") for a in group]
+    got = near_copy_groups(spark.createDataFrame(rows, ARTICLES)).collect()
+    assert {r["article_id"]: r["group_id"] for r in got} == group
+
+
 def test_recommendations_recover_held_out_likes(spark):
     # Made up for the test: four taste groups of 20 articles; each voter likes 14 of
     # their group's articles and dislikes a few of other groups'. Publishers' likes
