@@ -1,7 +1,7 @@
 """Corpus jobs: each takes a session and the folder of the corpus tables and covers a whole table.
 
-``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and ``embeddings``
-(vec_id, embedding) lie there as Parquet.
+``documents`` (doc_id, text, lang, source), their ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding) lie there as Parquet.
 """
 
 from __future__ import annotations
@@ -100,3 +100,10 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gazette.llm.license_scan import scan_licenses
 
     return scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, for each language."""
+    from gazette.llm.filter_audit import audit_filters
+
+    return audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
