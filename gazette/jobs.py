@@ -17,8 +17,11 @@ from gazette.functions.requests import article_id_param
 from gazette.functions.tokens import signing_key
 from gazette.operators import approx, changes, engagement, lookups, quality, views
 from gazette.plans import replay as rp
-from gazette.plans import reports
+from gazette.plans import reports, roles, texts, traction
 from gazette.plans import requests as rq
+from gazette.plans.close import close_period
+from gazette.plans.erasure import PEOPLE
+from gazette.plans.erasure import erase_users as erase
 from gazette.session import new_work_dir
 from gazette.sources import tables as tb
 from gazette.sources.sinks import export_json, write_high_water, write_table
@@ -156,13 +159,11 @@ def dedupe_request_log(spark, tables_dir):
 
 
 def validate_request_log(spark, tables_dir, late_after_seconds: float = 60.0):
-    raw = rq.distinct_log(tb.read_raw_requests(spark, tables_dir))
-    issues = rq.request_issues(rq.decode_requests(raw, signing_key(spark)), raw, late_after_seconds)
-    flagged = raw.join(issues, "seq")
-    out = new_work_dir(spark, "request-log-checked")
-    bad = write_table(flagged.where(F.size("issues") > 0), f"{out}/quarantine")
-    write_table(flagged.where(F.size("issues") == 0).drop("issues"), f"{out}/clean")
-    return bad.select("seq", "issues")
+    """Write the log once, split by whether a request breaks an input rule, and return the broken rules."""
+    checked = rq.checked_log(rq.audited_log(tb.read_raw_requests(spark, tables_dir), signing_key(spark)), late_after_seconds)
+    split = checked.withColumn("part", F.when(F.size("issues") > 0, "quarantine").otherwise("clean"))
+    written = write_table(split, new_work_dir(spark, "request-log-checked"), partition_by=["part"])
+    return written.where("part = 'quarantine'").select("seq", "issues")
 
 
 def late_requests(spark, tables_dir):
@@ -398,6 +399,43 @@ def feed_changes(spark, tables_dir):
     return reports.feed_changes(r.articles, r.reactions, r.final_articles(), r.final_reactions())
 
 
+def article_versions(spark, tables_dir):
+    return texts.article_versions(_replay(spark, tables_dir))
+
+
+def votes_on_replaced_text(spark, tables_dir):
+    return texts.votes_on_replaced_text(_replay(spark, tables_dir))
+
+
+def lost_submissions(spark, tables_dir):
+    return texts.lost_submissions(_replay(spark, tables_dir))
+
+
+def engagement_velocity(spark, tables_dir):
+    return traction.engagement_velocity(_replay(spark, tables_dir), tb.read_vote_history(spark, tables_dir))
+
+
+def vote_bursts(spark, tables_dir):
+    return traction.vote_bursts(_replay(spark, tables_dir, single_use=True), tb.read_vote_history(spark, tables_dir))
+
+
+def role_revocation_impact(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return roles.role_revocation_impact(rq.decode_requests(t.raw_requests, signing_key(spark)), t.accounts, t.articles, t.high_water)
+
+
+def nightly_close(spark, tables_dir, out_dir: str | None = None):
+    """Close the log period into ``out_dir`` (name it to be able to repeat a failed run) and report the changes."""
+    return close_period(_t(spark, tables_dir), tb.read_vote_history(spark, tables_dir), signing_key(spark),
+                        out_dir or new_work_dir(spark, "close"))
+
+
+def erase_users(spark, tables_dir, names: list[str] | None = None, out_dir: str | None = None):
+    """Write all tables without the given people (default: those without an account) and report their rows."""
+    tables = {name: tb.read_table(spark, tables_dir, name) for name in PEOPLE}
+    return erase(tables, out_dir or new_work_dir(spark, "erased"), names)
+
+
 # ---- streaming ------------------------------------------------------------------------
 # Each job streams the tables folder's raw_requests file to completion
 # (availableNow) with a fresh checkpoint and returns what the stream wrote.
@@ -482,3 +520,18 @@ def recommend_articles(spark, tables_dir, k: int = 10):
     from gazette.operators.recommend import recommend_articles as recommend
     t = _t(spark, tables_dir)
     return recommend(t.reactions, t.articles, t.accounts, k)
+
+
+def author_influence(spark, tables_dir):
+    from gazette.operators.influence import author_influence as influence
+    return influence(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
+
+
+def reciprocal_likers(spark, tables_dir):
+    from gazette.operators.influence import reciprocal_likers as pairs
+    return pairs(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
+
+
+def article_search_index(spark, tables_dir):
+    from gazette.operators import search
+    return search.write_search_index(search.article_search_index(tb.read_articles(spark, tables_dir)), new_work_dir(spark, "search-index"))

@@ -76,19 +76,32 @@ class Replay:
 
     # ---- tables after the log --------------------------------------------
     def final_articles(self) -> DataFrame:
+        return self.compared_articles().select(*ARTICLE_COLUMNS)
+
+    def compared_articles(self) -> DataFrame:
+        """The articles after the log, with ``change``: added, changed (another text than given) or kept."""
         edits = (self.judged.where(F.col("outcome") == "updated")
                  .groupBy(F.col("target_id").alias("article_id"))
                  .agg(F.max_by("content", "seq").alias("new_content")))
         live = self.lifetimes.where(F.col("died_seq").isNull())
+        text = F.coalesce("new_content", "content")
+        change = (F.when(F.col("born_seq").isNotNull(), "added")
+                  .when(~text.eqNullSafe(F.col("content")), "changed").otherwise("kept"))
         return (live.join(edits, "article_id", "left")
-                .select("article_id", "published_at",
-                        F.coalesce("new_content", "content").alias("content"), "author"))
+                .select("article_id", "published_at", text.alias("content"), "author", change.alias("change")))
 
     def accepted_votes(self) -> DataFrame:
         return self.judged.where(F.col("outcome") == "voted").select(
             "seq", "ts", F.col("target_id").alias("article_id"), "username", "vote")
 
     def final_reactions(self) -> DataFrame:
+        return self.compared_reactions().select(*REACTION_COLUMNS)
+
+    def compared_reactions(self) -> DataFrame:
+        """The reactions after the log, with the request that last set each row and how it compares with the given ones.
+
+        ``set_seq`` is NULL for rows that no request touched. ``change``: added, changed (another vote than given) or kept.
+        """
         # Pairs are keyed NULL-free (name with NULL as '', plus an is-NULL flag)
         # so every aggregate and join below shares one partitioning, and the
         # touched pairs (read three times) are written once.
@@ -100,18 +113,20 @@ class Replay:
 
         votes = keyed(self.accepted_votes())
         reactions = keyed(self.reactions)
-        last = votes.groupBy(*pair).agg(F.max_by("vote", "seq").alias("last_vote"))
-        given = reactions.groupBy(*pair).agg(F.count(F.lit(1)).alias("given_rows"))
+        last = votes.groupBy(*pair).agg(F.max_by("vote", "seq").alias("last_vote"), F.max("seq").alias("set_seq"))
+        given = reactions.groupBy(*pair).agg(F.count(F.lit(1)).alias("given_rows"), F.min("vote").alias("given_vote"))
         touched = cut_lineage(last.join(given, pair, "left").select(
-            *pair, "last_vote", F.coalesce("given_rows", F.lit(0)).alias("given_rows")), "touched-pairs")
+            *pair, "last_vote", "set_seq", "given_vote", F.coalesce("given_rows", F.lit(0)).alias("given_rows")), "touched-pairs")
         replaced = touched.where(F.col("given_rows") <= 1)
         multi = touched.where(F.col("given_rows") >= 2)
         keep = reactions.join(replaced.select(*pair), pair, "left_anti")
         singles = replaced.select(
-            "article_id", F.when(~F.col("__un"), F.col("__u")).alias("username"), F.col("last_vote").alias("vote"))
+            "article_id", F.when(~F.col("__un"), F.col("__u")).alias("username"), F.col("last_vote").alias("vote"), "set_seq",
+            F.when(F.col("given_rows") == 0, "added").when(~F.col("last_vote").eqNullSafe(F.col("given_vote")), "changed")
+            .otherwise("kept").alias("change"))
         added = votes.join(multi.select(*pair), pair, "left_semi")
-        return (keep.select(*REACTION_COLUMNS).unionByName(singles)
-                .unionByName(added.select("article_id", "username", "vote")))
+        return (keep.select(*REACTION_COLUMNS, F.lit(None).cast("bigint").alias("set_seq"), F.lit("kept").alias("change")).unionByName(singles)
+                .unionByName(added.select(*REACTION_COLUMNS, F.col("seq").alias("set_seq"), F.lit("added").alias("change"))))
 
     # ---- per-request histories --------------------------------------------
     def vote_changes(self) -> DataFrame:

@@ -133,23 +133,20 @@ def validate_content(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("method").isin("POST", "PUT")).select("seq", "method", ok.alias("content_ok"))
 
 
-def request_issues(requests: DataFrame, raw_distinct: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
-    """Per seq, the sorted names of the input rules the request breaks (may be empty)."""
-    raw = raw_distinct.select("seq", F.col("params").isNull().alias("params_null"),
-                              (epoch_micros(F.col("received_at")) - epoch_micros(F.col("ts"))).alias("delay_us"))
-    r = requests.join(raw, "seq")
-    flags_ok = F.col("has_like") != F.col("has_dislike")
+def checked_log(audited: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
+    """An audited log with ``issues``: the sorted names of the input rules that each request breaks (may be empty)."""
+    has_id, has_like, has_dislike = (has_param(F.col("params"), name) for name in ("id", "like", "dislike"))
+    delay_us = epoch_micros(F.col("received_at")) - epoch_micros(F.col("ts"))
     rules = [
         F.when(~F.col("method").isin(*SERVICE_METHODS), F.lit("method")),
-        F.when(F.col("auth_state") == "invalid", F.lit("auth")),
-        F.when(F.col("params_null"), F.lit("params")),
-        F.when(F.col("has_id") & F.col("article_id").isNull(), F.lit("id")),
-        F.when((F.col("method") == "PATCH") & ~flags_ok, F.lit("flags")),
-        F.when(F.col("method").isin("POST", "PUT") & F.col("content").isNull(), F.lit("content")),
-        F.when(F.col("delay_us") > F.lit(int(late_after_seconds * 1_000_000)), F.lit("late")),
+        F.when(F.col("tok_auth_state") == "invalid", F.lit("auth")),
+        F.when(F.col("params").isNull(), F.lit("params")),
+        F.when(has_id & article_id_param(F.col("params")).isNull(), F.lit("id")),
+        F.when((F.col("method") == "PATCH") & (has_like == has_dislike), F.lit("flags")),
+        F.when(F.col("method").isin("POST", "PUT") & body_content(F.col("body")).isNull(), F.lit("content")),
+        F.when(delay_us > F.lit(int(late_after_seconds * 1_000_000)), F.lit("late")),
     ]
-    issues = F.array_sort(F.filter(F.array(*rules), lambda x: x.isNotNull()))
-    return r.select("seq", issues.alias("issues"))
+    return audited.select(*RAW_COLUMNS, F.array_sort(F.array_compact(F.array(*rules))).alias("issues"))
 
 
 def late_arrivals(raw_requests: DataFrame) -> DataFrame:

@@ -21,6 +21,14 @@ REACTIONS = T.StructType([
     T.StructField("vote", T.IntegerType()),
 ])
 
+VOTE_HISTORY = T.StructType([
+    T.StructField("vote_id", T.LongType()),
+    T.StructField("article_id", T.LongType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("vote", T.IntegerType()),
+    T.StructField("voted_at", T.TimestampNTZType()),
+])
+
 RAW_REQUESTS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -62,6 +70,7 @@ TABLE_SCHEMAS = {
     "accounts": ACCOUNTS,
     "articles": ARTICLES,
     "reactions": REACTIONS,
+    "vote_history": VOTE_HISTORY,
     "raw_requests": RAW_REQUESTS,
     "id_counters": ID_COUNTERS,
 }

@@ -36,6 +36,10 @@ def read_reactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reactions")
 
 
+def read_vote_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "vote_history")
+
+
 def read_raw_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_requests")
 
