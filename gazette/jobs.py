@@ -112,6 +112,10 @@ def articles_with_reactions(spark, tables_dir):
     return lookups.articles_with_reactions(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
 
 
+def voters_of_articles(spark, tables_dir):
+    return lookups.voters_of_articles(tb.read_articles(spark, tables_dir), tb.read_reactions(spark, tables_dir))
+
+
 def live_reactions(spark, tables_dir):
     purged = lookups.live_reactions(tb.read_reactions(spark, tables_dir), tb.read_articles(spark, tables_dir))
     return write_table(purged, new_work_dir(spark, "reactions"))

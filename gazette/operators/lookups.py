@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.operators.views import DISLIKE, LIKE
 from gazette.schemas import ARTICLE_COLUMNS, REACTION_COLUMNS
 
 
@@ -48,6 +49,12 @@ def current_votes(commands: DataFrame, reactions: DataFrame) -> DataFrame:
                          F.when(rows == 1, F.col("g.one_vote")).cast("int").alias("existing_vote"))
 
 
+def voters_of_articles(articles: DataFrame, reactions: DataFrame) -> DataFrame:
+    """One row for each article, voter and vote; repeated rows count once, however popular the article."""
+    votes = reactions.where(F.col("vote").isin(LIKE, DISLIKE)).select("article_id", "username", "vote").distinct()
+    return votes.join(articles.select("article_id"), "article_id", "left_semi")
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 ARTICLES_WITH_REACTIONS_SQL = """
@@ -71,3 +78,8 @@ SELECT seq, article_id,
        coalesce(EXISTS (SELECT 1 FROM articles a WHERE a.article_id = r.article_id), false) AS found
 FROM r
 """
+
+VOTERS_OF_ARTICLES_SQL = """
+SELECT DISTINCT article_id, username, vote FROM reactions
+WHERE vote IN (1, -1) AND article_id IN (SELECT article_id FROM articles)
+"""

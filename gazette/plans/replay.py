@@ -172,7 +172,9 @@ class Replay:
             F.count_if(F.col("vote") == 1).alias("base_likes"),
             F.count_if(F.col("vote") == -1).alias("base_dislikes"))
         art = self.lifetimes.select("article_id", "published_at", F.col("content").alias("born_content"), "author")
-        out = ev.join(art, "article_id", "left").join(base, "article_id", "left")
+        # One join between written tables, which Spark splits where an article has very many writes.
+        known = cut_lineage(art.join(base, "article_id", "left"), "articles-with-counts")
+        out = cut_lineage(ev, "running-counts").join(known, "article_id", "left")
         return out.select(
             "seq", "outcome", "article_id", "published_at",
             F.coalesce("cur_edit", "born_content").alias("content"), "author",

@@ -16,6 +16,7 @@ CASES = {
     "vote_counts": (jobs.vote_counts, views.VOTE_COUNTS_SQL),
     "voter_lists": (jobs.voter_lists, views.VOTER_LISTS_SQL),
     "articles_with_reactions": (jobs.articles_with_reactions, lookups.ARTICLES_WITH_REACTIONS_SQL),
+    "voters_of_articles": (jobs.voters_of_articles, lookups.VOTERS_OF_ARTICLES_SQL),
     "live_reactions": (jobs.live_reactions, lookups.LIVE_REACTIONS_SQL),
     "check_targets": (jobs.check_targets, lookups.CHECK_TARGETS_SQL),
     "author_engagement": (jobs.author_engagement, engagement.AUTHOR_ENGAGEMENT_SQL),

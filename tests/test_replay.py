@@ -114,3 +114,31 @@ def test_resume_run_is_idempotent(spark, case, tmp_path):
     assert Counter(tuple(r) for r in replayed[1].collect()) == svc.reaction_rows()
     assert replayed[2] == svc.high_water
     assert {r["article_id"]: r.asDict() for r in replayed[0].collect()} == svc.articles
+
+
+def test_receipts_split_the_writes_of_a_popular_article(spark):
+    # Made up for the test: 40,000 likes, nearly all of one article.
+    n = 40_000
+    requests = spark.range(n).select(
+        F.col("id").alias("seq"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("ts"), F.lit("PATCH").alias("method"),
+        F.lit("valid").alias("auth_state"), F.concat(F.lit("user"), F.col("id").cast("string")).alias("username"), F.lit("publisher").alias("role"),
+        F.lit(True).alias("has_id"), F.when(F.col("id") % 50 == 0, F.col("id") % 97).otherwise(F.lit(3)).cast("bigint").alias("article_id"),
+        F.lit(True).alias("has_like"), F.lit(False).alias("has_dislike"), F.lit(None).cast("string").alias("content"))
+    articles = spark.range(97).select(F.col("id").alias("article_id"), F.lit("2023-01-01 00:00:00").cast("timestamp_ntz").alias("published_at"),
+                                      F.lit("text").alias("content"), F.lit("author").alias("author"))
+    reactions = spark.createDataFrame([(3, "early", 1)], "article_id bigint, username string, vote int")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.gazette.seqBucketRows": "4000",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        receipts = rp.judge_log(requests, articles, 96, reactions).receipts()
+        top = max(r["likes"] for r in receipts.collect())
+        plan = receipts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert top == 1 + requests.where("article_id = 3").count()
+    assert "SortMergeJoin(skew=true)" in plan, plan[:3000]
