@@ -1,12 +1,13 @@
 """Judge document quality by rules that vote, weighted by their estimated accuracy.
 
-Each rule looks at one property of a text and votes "poor" or abstains.
-Expectation-maximisation estimates how many documents are clean, and how often each rule
-votes on clean and on poor ones. A document's verdict is the
-posterior probability under that model, so a rule that often errs counts for little.
+Each rule looks at one property of a text and votes "poor", votes "good" or abstains. Single votes are
+often wrong: clean texts repeat phrases, and poor ones end their lines with full stops.
+Expectation-maximisation estimates from all votes how many texts are clean and how often each rule
+casts each vote on clean and on poor ones. A text's verdict is the posterior probability under that
+model, so a rule that often errs counts for little and no rule rejects a text alone unless it is hardly ever wrong.
 
 Everything runs in built-in DataFrame functions. The estimation needs only how often
-each combination of votes occurs, of which there are at most ``2 ** len(RULES)``.
+each combination of votes occurs, of which there are at most ``3 ** len(RULES)``.
 """
 
 from __future__ import annotations
@@ -23,23 +24,23 @@ WINDOW = 3
 KEEP_AT = 0.5
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
+ENDS = '.!?:;"'
 
-
-#: Rule name -> SQL condition under which it votes "poor"; else it abstains.
+#: Rule name -> SQL conditions under which it votes "poor" and, if not, "good"; else it abstains.
 RULES = {
-    "length": "n_words < 10",
-    "word_length": "word_chars not between 2 * n_words and 12 * n_words",
-    "symbols": "n_symbols > 0.1 * n_words",
-    "symbol_text": "n_symbols > 0.05 * word_chars",
-    "capitals": "n_capitals > 0.3 * word_chars",
-    "repeated_words": "n_repeat_words > 0.3 * n_words",
-    "repeated_lines": "n_dup_lines > 0.5 * n_lines",
-    "distinct_words": "n_distinct < 0.05 * n_words",
+    "symbols": ("n_symbols > 0.1 * n_words", "n_symbols = 0"),
+    "word_length": ("word_chars not between 4.3 * n_words and 7 * n_words", "word_chars between 4.5 * n_words and 6 * n_words"),
+    "capitals": ("n_capitals > 0.04 * word_chars", "n_capitals between 0.008 * word_chars and 0.03 * word_chars"),
+    "repeated_words": ("n_repeat_words > 0.1 * n_words", "n_repeat_words = 0"),
+    "repeated_lines": ("n_dup_lines > 0.1 * n_lines", "false"),
+    "distinct_words": ("n_distinct < 0.5 * n_words", "n_distinct > 0.7 * n_words"),
+    "sentences": ("n_ended < 0.5 * n_lines", "n_ended > 0.9 * n_lines"),
 }
-#: Assumed before seeing votes: the share of clean documents, and how often a rule votes on clean and on poor ones.
-CLEAN, VOTES_ON = 0.9, {True: 0.002, False: 0.25}
-#: Those assumptions weigh as much as this share of the documents; the votes correct them.
-TRUST = 0.5
+ABSTAIN, POOR, GOOD = 0, 1, 2
+#: Assumed before seeing votes: the share of clean texts, and on clean and poor ones how often a rule abstains, votes "poor" and votes "good".
+CLEAN, RATES = 0.9, {True: (0.58, 0.02, 0.4), False: (0.6, 0.3, 0.1)}
+#: Those assumptions weigh as much as this many texts, at every size of the corpus.
+ASSUMED = 100
 
 
 def _repeated_window_words(words: str) -> list[dict[str, Column]]:
@@ -75,6 +76,7 @@ def text_properties(docs: DataFrame) -> DataFrame:
         long(F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", ""))).alias("n_symbols"),
         long(F.length(F.regexp_replace("text", "[^A-Z]+", ""))).alias("n_capitals"),
         long(F.size("lines")).alias("n_lines"),
+        long(F.size(F.filter("lines", lambda x: F.right(F.rtrim(x, F.lit(" \t\r\x0b\x0c")), F.lit(1)).isin(*ENDS)))).alias("n_ended"),
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         long(F.size(F.array_distinct("words"))).alias("n_distinct"))
     for step in _repeated_window_words("words"):
@@ -82,36 +84,36 @@ def text_properties(docs: DataFrame) -> DataFrame:
     return df.drop("words", "keys", "ordered", "places")
 
 
-def estimate(patterns: list[tuple[tuple[bool, ...], int]], rules: int, tolerance: float = 1e-6) -> tuple[float, list[float], list[float]]:
-    """Log odds of a clean document: at first, added by each rule's vote, added by its abstaining.
+def estimate(patterns: list[tuple[tuple[int, ...], int]], rules: int, tolerance: float = 1e-6) -> tuple[float, list[list[float]]]:
+    """Log odds of a clean text: at first, and by rule what each of its three votes adds.
 
     ``patterns`` has each combination of votes with its count. Expectation-maximisation starts from
-    the assumptions above, which settle which side is called clean; without documents they stay.
+    the assumptions above, which settle which side is called clean; without texts they stay.
     """
-    total = sum(n for _, n in patterns)
-    weight = TRUST * total or 1.0
-    clean, rates = CLEAN, {side: [rate] * rules for side, rate in VOTES_ON.items()}
+    clean, rates = CLEAN, {side: [list(assumed)] * rules for side, assumed in RATES.items()}
     while True:
         model = (math.log(clean / (1 - clean)),
-                 [math.log(a / b) for a, b in zip(rates[True], rates[False], strict=True)],
-                 [math.log((1 - a) / (1 - b)) for a, b in zip(rates[True], rates[False], strict=True)])
-        size = {True: weight * CLEAN, False: weight * (1 - CLEAN)}
-        voted = {side: [size[side] * rate] * rules for side, rate in VOTES_ON.items()}
+                 [[math.log(a / b) for a, b in zip(*sides, strict=True)] for sides in zip(rates[True], rates[False], strict=True)])
+        size = {True: ASSUMED * CLEAN, False: ASSUMED * (1 - CLEAN)}
+        cast = {side: [[size[side] * rate for rate in RATES[side]] for _ in range(rules)] for side in RATES}
         for votes, n in patterns:
             p = posterior(votes, *model)
             for side, part in ((True, n * p), (False, n * (1 - p))):
                 size[side] += part
-                voted[side] = [v + part * fired for v, fired in zip(voted[side], votes, strict=True)]
-        before = [clean, *rates[True], *rates[False]]
-        clean = size[True] / (size[True] + size[False])
-        rates = {side: [v / size[side] for v in voted[side]] for side in voted}
-        if max(abs(x - y) for x, y in zip(before, [clean, *rates[True], *rates[False]], strict=True)) < tolerance:
+                for counts, vote in zip(cast[side], votes, strict=True):
+                    counts[vote] += part
+        before, clean = clean, size[True] / (size[True] + size[False])
+        after = {side: [[c / size[side] for c in counts] for counts in cast[side]] for side in cast}
+        moved = max([abs(before - clean)] + [abs(x - y) for side in rates for old, new in zip(rates[side], after[side], strict=True)
+                                             for x, y in zip(old, new, strict=True)])
+        rates = after
+        if moved < tolerance:
             return model
 
 
-def posterior(votes: tuple[bool, ...], odds: float, voted: list[float], silent: list[float]) -> float:
-    """Probability that a document with these votes is clean."""
-    total = odds + sum(v if fired else s for fired, v, s in zip(votes, voted, silent, strict=True))
+def posterior(votes: tuple[int, ...], odds: float, added: list[list[float]]) -> float:
+    """Probability that a text with these votes is clean."""
+    total = odds + sum(by_vote[vote] for by_vote, vote in zip(added, votes, strict=True))
     return 1 / (1 + math.exp(-total))
 
 
@@ -119,17 +121,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts and verdict for each row of ``docs`` (doc_id, text; other columns are ignored).
 
     ``base_failed`` marks texts of under 50 words or made up to more than half of repeated
-    three-word windows; they are never kept. ``kept`` is the verdict and ``p_clean`` the posterior
-    probability behind it. A NULL or empty text has no words and fails. Repeated rows are
-    judged each. An empty table gives no rows.
+    three-word windows; they are never kept and do not take part in the estimation. ``kept`` is the verdict,
+    ``p_clean`` the posterior probability behind it and ``n_poor_votes`` how many rules voted "poor". A NULL or
+    empty text has no words and fails. Repeated rows are judged each. An empty table gives no rows.
     """
-    counted = cut_lineage(text_properties(docs), "text-properties")
-    seen = counted.select(*[F.expr(rule).alias(name) for name, rule in RULES.items()]).groupBy(*RULES).count().collect()
-    prior, voted, silent = estimate([(tuple(r)[:-1], r["count"]) for r in seen], len(RULES))
-    odds = F.lit(prior)
-    for rule, v, s in zip(RULES.values(), voted, silent, strict=True):
-        odds += F.when(F.expr(rule), v).otherwise(s)
+    votes = [F.when(F.expr(poor), POOR).when(F.expr(good), GOOD).otherwise(ABSTAIN).alias(f"vote_{name}")
+             for name, (poor, good) in RULES.items()]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.withColumns({"base_failed": failed, "p_clean": 1 / (1 + F.exp(-odds))})
+    counted = cut_lineage(text_properties(docs).select("*", failed.alias("base_failed"), *votes), "text-properties")
+    names = [f"vote_{name}" for name in RULES]
+    seen = counted.where("not base_failed").groupBy(*names).count().collect()
+    odds, added = estimate([(tuple(r)[:-1], r["count"]) for r in seen], len(RULES))
+    total, poor = F.lit(odds), F.lit(0)
+    for name, by_vote in zip(names, added, strict=True):
+        total += F.element_at(F.array(*map(F.lit, by_vote)), F.col(name) + 1)
+        poor += (F.col(name) == POOR).cast("int")
+    return (counted.withColumns({"p_clean": 1 / (1 + F.exp(-total)), "n_poor_votes": poor})
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_clean") >= KEEP_AT))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_clean"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_clean", "n_poor_votes"))
