@@ -100,16 +100,24 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> ByteNet | None:
-    """A net for the languages in ``docs`` (text, lang), from at most ``sample`` texts each."""
+    """A net for the languages in ``docs`` (text, lang), from at most ``sample`` different texts each.
+
+    Those with the lowest hashes are taken. A limit on the hash, from the number of texts in the language,
+    leaves about twice as many as needed before any are brought together.
+    """
     labelled = docs.where("text is not null and lang is not null").where(F.length("text") > 0)
     order = F.xxhash64("text")
+    sizes = {r["lang"]: r["n"] for r in labelled.select("lang", order.alias("order")).distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return None
+    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (2 * sample + 100) / n))])
     start = F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    rows = (labelled.select("lang", order.alias("order"), F.substring("text", start, F.lit(WINDOW)).alias("text"))
+    rows = (labelled.where(order / 2.0 ** 64 + 0.5 <= limits[F.col("lang")])
+            .select("lang", order.alias("order"), F.substring("text", start, F.lit(WINDOW)).alias("text"))
+            .dropDuplicates(["lang", "order"])
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
             .where(F.col("rank") <= sample).select("lang", "text").toArrow().combine_chunks())
-    if not rows.num_rows:
-        return None
-    languages = sorted(set(rows["lang"].to_pylist()))
+    languages = sorted(sizes)
     number = {lang: i for i, lang in enumerate(languages)}
     x, text, filled = windows_of(*text_bytes(rows["text"].combine_chunks()))
     y = np.array([number[lang] for lang in rows["lang"].to_pylist()])[text]

@@ -102,6 +102,8 @@ def _search(k: int):
             for row in batch.to_pylist():
                 tree, rows = BallTree.unpack(row["tree"]), []
                 for q in row["queries"]:
+                    if len(q["v"]) != tree.vectors.shape[1]:
+                        continue
                     floor = max((x for x in (q["floor"], known.get(q["vec_id"])) if x is not None), default=None)
                     found = tree.search(np.array(q["v"], np.int64), q["vec_id"], k, floor)
                     if len(found) == k:
@@ -119,7 +121,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     ``vectors`` has vec_id and embedding; other columns are ignored. Components become
     ``floor(1024 * x)``, so scores are exact integers (they must fit 64 bits). Ties go to the smaller vec_id. A
-    vector that is NULL, empty, or has a NULL or non-finite component takes no part. Rows are told
+    vector that is NULL, empty, or has a NULL or non-finite component takes no part. Vectors are compared with
+    those of their own length only. Rows are told
     apart by vec_id; repeated rows count once. An empty table gives no rows.
     """
     x = F.transform("embedding", lambda e: F.floor(e.cast("double") * SCALE).cast("long"))
@@ -128,7 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                         .dropDuplicates(["vec_id"]), "vectors")
     rows, asking = clean.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = -(-rows // SHARD_ROWS) or 1, -(-asking // BLOCK_QUERIES) or 1
-    trees = cut_lineage(clean.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard")
+    trees = cut_lineage(clean.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard", F.size("v"))
                         .applyInArrow(_tree, "shard long, tree binary"), "ball-trees")
     asks = clean.where("asks").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
 

@@ -51,3 +51,9 @@ def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "<table>" * 60 + "x"), (5, "</p></div>cut <a href='"), (5, "</p></div>cut <a href='")]
     got = [(r["page_id"], r["text"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]
     assert sorted(got) == [(1, ""), (2, ""), (3, "deep"), (4, "x"), (5, "cut <a href='"), (5, "cut <a href='")]
+
+
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, 1.0]), (4, [2.0]), (5, [1.0, 1.0, 1.0])]
+    got = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in got) == [(1, 3, 2 << 20), (2, 4, 6 << 20), (3, 1, 2 << 20), (4, 2, 6 << 20)]
