@@ -11,7 +11,9 @@ expressions; only NFC normalisation runs in a pandas UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.text import nfc
@@ -37,29 +39,40 @@ def shingle_sets(articles: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return words.select("article_id", F.when(F.size("words") > 0, F.array_sort(F.array_distinct(shingles))).alias("shingles"))
 
 
+def _size_class(size: Column) -> Column:
+    """Sizes within two per cent of each other, by number."""
+    return F.floor(F.log(size.cast("double")) / math.log(1.02)).cast("int")
+
+
 def pairs_between_components(shingles: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different components that may share ``similarity`` of their union; no such pair is missing.
 
     ``shingles`` has a row (node, component, size, shingle) for each shingle of a node's set of ``size``.
     All sets are read in one order, rare shingles first. From the first one that two sets share, each must
-    have as many left as the two need in common. So only the rarest shingles of a set are looked up, and texts
+    have as many left as the two need in common. So only the rarest shingles of a set are looked up, and what is left of
+    the smaller set bounds the size of the larger one. Sizes are part of the join key: texts
     around one template do not meet there if each has enough words of its own.
     """
-    sharing = Window.partitionBy("shingle")
-    shared = (shingles.repartition("shingle").dropDuplicates(["shingle", "node"])
-              .select("*", F.count("*").over(sharing).alias("times"), F.min("component").over(sharing).alias("low"),
-                      F.max("component").over(sharing).alias("high")).where("low < high"))
+    shingles = cut_lineage(shingles, "shingles")
+    shared = (shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle", "times"))
     # Shingles of one component come before all others in the order, so they need not be counted.
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle")))
-    rare = cut_lineage(shared.select("node", "component", "size", "shingle", left.alias("left"))
+    rare = cut_lineage(shingles.join(shared, "shingle").repartition("node").dropDuplicates(["node", "shingle"])
+                       .select("node", "component", "size", "shingle", left.alias("left"))
                        .where(F.col("left") >= similarity * F.col("size") - 1e-6), "rare-shingles")
     # One side of each pair is outside the shingle's largest component, whose nodes thus never meet each other.
     largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
                .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1"))
-    x = rare.join(largest.select("shingle", "largest"), "shingle").where("component != largest").select(
-        "shingle", *[F.col(c).alias(f"{c}_x") for c in ("node", "component", "size", "left")])
+    rare = rare.join(largest.select("shingle", "largest"), "shingle").withColumn("outside", F.col("component") != F.col("largest"))
+    most = F.col("left") * ((1 + similarity) / similarity) - F.col("size") + 1e-6  # size of the larger set
+    smaller = (rare.where(most >= F.col("size"))
+               .withColumn("class", F.explode(F.sequence(_size_class(F.col("size")), _size_class(most))))
+               .withColumn("other", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+               .select("shingle", "class", F.col("other").alias("outside"), *[F.col(c).alias(f"{c}_x") for c in ("node", "component", "size", "left")]))
     needed = similarity / (1 + similarity) * (F.col("size") + F.col("size_x")) - 1e-6
-    return (x.join(rare, "shingle").where((F.col("component") != F.col("component_x")) & (F.least("left", "left_x") >= needed))
+    return (smaller.join(rare.withColumn("class", _size_class(F.col("size"))), ["shingle", "class", "outside"])
+            .where((F.col("component") != F.col("component_x")) & (F.col("size_x") <= F.col("size")) & (F.least("left", "left_x") >= needed))
             .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct())
 
 

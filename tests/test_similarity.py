@@ -12,7 +12,7 @@ import pytest
 
 from gazette.operators.graph import voter_graph_components
 from gazette.operators.recommend import recommend_articles
-from gazette.operators.similarity import near_copy_groups
+from gazette.operators.similarity import near_copy_groups, pairs_between_components
 from gazette.schemas import ACCOUNTS, ARTICLES, REACTIONS
 from gazette.sources import tables as tb
 
@@ -211,3 +211,20 @@ def test_heavy_publisher_gets_every_remaining_article(spark):
     wide = [r for r in got if r["username"] == "wide"]
     assert heavy == [1, 2, 3]
     assert len(wide) == 5 and all(r["article_id"] > 188 for r in wide)
+
+
+def test_pairs_between_components_miss_no_link(spark):
+    rng = random.Random(9)
+    sets = {}
+    for node in range(0, 120, 2):  # made up for the test: sets of all sizes with a partner that differs in a few members
+        sets[node] = set(rng.sample(range(400), rng.randint(1, 90)))
+        sets[node + 1] = set(list(sets[node])[rng.randint(0, 6):]) | set(rng.sample(range(400), rng.randint(0, 6))) or {1}
+    rows = [(n, n // 3, len(x), s) for n, x in sets.items() for s in x]
+    got = {tuple(r) for r in pairs_between_components(spark.createDataFrame(rows, "node long, component long, size int, shingle long"), 0.8).collect()}
+    links = {(a, b) for a in sets for b in sets if a < b and a // 3 != b // 3 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(links) > 10 and links <= got
+
+
+def test_texts_around_one_template_do_not_meet(spark):
+    rows = [(n, n, 350, s) for n in range(40) for s in [*range(300), *range(1000 * n + 1000, 1000 * n + 1050)]]
+    assert pairs_between_components(spark.createDataFrame(rows, "node long, component long, size int, shingle long"), 0.8).isEmpty()
