@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from gazette.llm.text_arrays import pieces
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -31,7 +32,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = APART | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption",
                   "footer", "form", "header", "hgroup", "html", "legend", "li", "main", "menu", "nav", "section", "summary", "tr", "thead",
-                  "tbody", "tfoot", "td", "th"}
+                  "tbody", "tfoot", "td", "th", "hr", "option", "optgroup"}
 LISTS, SECTIONS = {"ul", "ol", "menu"}, {"thead", "tbody", "tfoot"}
 WIDEST = 40  # characters that a column is padded to
 NESTED_TABLES = 20  # deeper ones are laid out as plain blocks
@@ -45,15 +46,21 @@ ENDS = {
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "inside")
+    """``hidden`` parts are gone with all in them; ``visible`` is None where the element around decides."""
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.inside = tag, hidden, []
+    __slots__ = ("tag", "hidden", "visible", "span", "inside")
 
-
-def _is_hidden(attributes: str) -> bool:
-    values = {name.lower(): value for name, value in reversed(ATTRIBUTE.findall(attributes))}  # the first of a name counts
-    return "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
+    def __init__(self, tag: str, attributes: str = ""):
+        self.tag, self.hidden, self.visible, self.span, self.inside = tag, tag in INVISIBLE, None, 1, []
+        if not attributes or attributes.isspace():
+            return
+        values = {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(attributes))}  # the first of a name counts
+        style = values.get("style", "")
+        self.hidden |= "hidden" in values or bool(NOT_SHOWN.search(style))
+        if said := VISIBILITY.findall(style):
+            self.visible = said[-1].lower() == "visible"
+        if values.get("colspan", "").isdecimal():
+            self.span = min(max(1, int(values["colspan"][:5])), 1000)  # the limit that HTML sets
 
 
 def _end(stack: list[Node], kinds: set[str], stops: set[str]) -> None:
@@ -83,7 +90,8 @@ def build_tree(page: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
-            _end(stack, {tag}, {"table"} if tag not in {"table", "body", "html"} else set())
+            # A closing tag without its opening one is ignored; that of inline markup never closes a block.
+            _end(stack, {tag}, set() if tag in {"table", "body", "html"} else {"table"} if tag in BLOCKS else BLOCKS)
             continue
         if tag == "html":  # the root
             continue
@@ -93,7 +101,7 @@ def build_tree(page: str) -> Node:
             _end(stack, {"p"}, {"td", "th", "li", "table", "div", "blockquote"})
         if tag in ENDS:
             _end(stack, *ENDS[tag])
-        node = Node(tag, tag in INVISIBLE or ("h" in match[3] or "H" in match[3] or "s" in match[3]) and _is_hidden(match[3]))
+        node = Node(tag, match[3])
         stack[-1].inside.append(node)
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
@@ -111,15 +119,17 @@ class Layout:
     def __init__(self):
         self.out: list[str] = []
         self.lines, self.space, self.pre = 0, False, 0
+        self.marked = False  # a list item's mark waits for its text
         self.lists: list[int | None] = []  # by open list, the last number, None if it has marks only
 
     def new_line(self, lines: int) -> None:
-        self.lines, self.space = max(self.lines, lines), False
+        if not self.marked:
+            self.lines, self.space = max(self.lines, lines), False
 
     def add(self, text: str) -> None:
         if self.out:
             self.out.append("\n" * self.lines if self.lines else " " * self.space)
-        self.lines, self.space = 0, False
+        self.lines, self.space, self.marked = 0, False, False
         self.out.append(text)
 
     def add_text(self, source: str) -> None:
@@ -132,7 +142,8 @@ class Layout:
             self.add(" ".join(words))
         self.space |= text[-1:].isspace() and not self.lines
 
-    def enter(self, tag: str) -> None:
+    def enter(self, tag: str, visible: bool = True) -> None:
+        self.marked &= tag not in LISTS and tag != "li"
         if tag in BLOCKS:
             self.new_line(2 if tag in APART and not self.lists else 1)
         if tag in LISTS:
@@ -140,14 +151,16 @@ class Layout:
         elif tag == "li":
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
-            self.add("  " * (len(self.lists) - 1) + (f"{self.lists[-1]}." if self.lists and self.lists[-1] else "-"))
-            self.space = True
+            if visible:
+                self.add("  " * (len(self.lists) - 1) + (f"{self.lists[-1]}." if self.lists and self.lists[-1] else "-"))
+                self.space = self.marked = True
         elif tag == "br":
             self.lines, self.space = min(self.lines + 1, 2), False
         elif tag == "pre":
             self.pre += 1
 
     def leave(self, tag: str) -> None:
+        self.marked &= tag != "li"
         if tag in LISTS:
             self.lists.pop()
         self.pre -= tag == "pre"
@@ -155,24 +168,26 @@ class Layout:
             self.new_line(2 if tag in APART and not self.lists else 1)
 
 
-def lay_out(root: Node, tables: int = 0) -> str:
+def lay_out(root: Node, tables: int = 0, visible: bool = True) -> str:
     """The visible text of a tree. It keeps its own stack, as pages nest without limit."""
-    layout, work = Layout(), [(root, False)]
+    layout, work = Layout(), [(root, False, visible)]
     while work:
-        item, done = work.pop()
+        item, done, visible = work.pop()
         if done:
             layout.leave(item.tag)
         elif isinstance(item, str):
-            layout.add_text(item)
+            if visible:
+                layout.add_text(item)
         elif not item.hidden:
-            layout.enter(item.tag)
+            visible = visible if item.visible is None else item.visible
+            layout.enter(item.tag, visible)
             if item.tag == "table" and tables < NESTED_TABLES:
-                if text := _table(item, tables + 1):
+                if text := _table(item, tables + 1, visible):
                     layout.add(text)
                 layout.leave(item.tag)
                 continue
-            work.append((item, True))
-            work.extend((x, False) for x in reversed(item.inside))
+            work.append((item, True, visible))
+            work.extend((x, False, visible) for x in reversed(item.inside))
     return "".join(layout.out)
 
 
@@ -181,11 +196,16 @@ def _is_loose(part: Node | str) -> bool:
     return isinstance(part, str) or part.tag not in BLOCKS and not any(isinstance(x, Node) and x.tag in {"td", "th"} for x in part.inside)
 
 
-def _table(table: Node, tables: int) -> str:
-    """Rows as lines, with cells padded to the width of their column; what stands outside cells comes first."""
+def _table(table: Node, tables: int, visible: bool) -> str:
+    """Rows of cells, each padded to the width of its column; what stands outside cells comes first.
+
+    A cell keeps its own lines, so a row is as high as its highest cell. One that spans columns takes their room.
+    """
     rows, other = [], Node("div")
     for part in table.inside:
-        for row in part.inside if isinstance(part, Node) and part.tag in SECTIONS and not part.hidden else [part]:
+        inside = isinstance(part, Node) and part.tag in SECTIONS and not part.hidden
+        shown = part.visible if inside and part.visible is not None else visible
+        for row in part.inside if inside else [part]:
             if not isinstance(row, Node) or row.tag != "tr":
                 other.inside.append(row)
             elif not row.hidden:
@@ -193,11 +213,26 @@ def _table(table: Node, tables: int) -> str:
                 loose.inside = [x for x in row.inside if _is_loose(x)]
                 if any(isinstance(x, Node) or x.strip() for x in loose.inside):
                     other.inside.append(loose)
+                in_row = shown if row.visible is None else row.visible
                 cells = [x for x in row.inside if not _is_loose(x) and not x.hidden]
-                rows.append([" ".join(lay_out(x, tables).split()) for x in cells])
-    widths = [min(WIDEST, max(len(row[i]) for row in rows if i < len(row))) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]
-    return "\n".join(x for x in [lay_out(other, tables), *lines] if x)
+                rows.append([([line for line in lay_out(x, tables, in_row).split("\n") if line], x.span) for x in cells])
+    widths: dict[int, int] = {}
+    for row in rows:
+        column = 0
+        for lines, span in row:
+            if span == 1:
+                widths[column] = min(WIDEST, max([widths.get(column, 0), *map(len, lines)]))
+            column += span
+    out = []
+    for row in rows:
+        for i in range(max((len(lines) for lines, _ in row), default=0)):
+            column, line = 0, []
+            for lines, span in row:
+                room = sum(widths.get(c, 0) for c in range(column, column + span)) + 2 * (span - 1) if span > 1 else widths[column]
+                line.append((lines[i] if i < len(lines) else "").ljust(room))
+                column += span
+            out.append("  ".join(line).rstrip())
+    return "\n".join(x for x in [lay_out(other, tables, visible), *out] if x)
 
 
 def page_text(page: str | None) -> str:

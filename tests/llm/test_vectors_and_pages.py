@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gazette.llm import vector_search
@@ -57,3 +58,17 @@ def test_vectors_meet_those_of_their_length(spark):
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, 1.0]), (4, [2.0]), (5, [1.0, 1.0, 1.0])]
     got = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
     assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in got) == [(1, 3, 2 << 20), (2, 4, 6 << 20), (3, 1, 2 << 20), (4, 2, 6 << 20)]
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>x<hr>y", "x\n\ny"),
+    ("x<hr>y", "x\ny"),
+    ("<select><option>one<option>two</select>", "one\ntwo"),
+    ("<ul><li><p>first</p><p>more</p><li><div>second</div><li></li></ul>end", "- first\nmore\n- second\n-\n\nend"),
+    ("<div hidden>no</span> no</div>yes", "yes"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>", "yes"),
+    ("<table><tr><td><p>One<p>Two<ul><li>a<li>b</ul><td>right<tr><td>low<td>end</table>", "One  right\nTwo\n- a\n- b\nlow  end"),
+    ("<table><tr><td colspan=2>both<td>c<tr><td>first<td>second<td>third</table>", "both           c\nfirst  second  third"),
+])
+def test_pages_as_a_browser_shows_them(page, text):
+    assert page_text(page) == text
