@@ -3,11 +3,15 @@
 Each stage takes all that the one before it kept and returns the same columns, the last one
 the places of the documents' tokens. Stages are written between each other, so
 a lost executor repeats one stage at most.
+
+Rows with a NULL or empty text go in the first stage, rows that repeat a doc_id in the second. Rows without a
+doc_id are documents of their own. Further columns stay as they are, and an empty table gives no sequences.
+The mix lasts as the number of times a document is packed; sequences are put together by length, not in the order of the mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.jobs import read, tokenizer_file
@@ -19,16 +23,23 @@ from gazette.llm.suffix_dedup import remove_repeats
 from gazette.session import cut_lineage
 
 
+def _key(docs: DataFrame) -> Column:
+    """The document a row belongs to: its doc_id or, without one, a number above all ids made from its text."""
+    return F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept. Rows with one doc_id stay together if one of them does."""
-    good = judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    good = judge_quality(docs.select(_key(docs).alias("doc_id"), "text")).where("kept").select("doc_id")
+    return docs.join(good, _key(docs) == good["doc_id"], "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and one row of each document."""
-    first = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = near_duplicates(docs.select(_key(docs).alias("doc_id"), "text")).where("kept").select("doc_id")
+    kept = docs.join(first, _key(docs) == first["doc_id"], "left_semi")
+    other = kept.where("doc_id is null").dropDuplicates(["text"])
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(other)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
