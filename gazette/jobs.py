@@ -17,9 +17,10 @@ from gazette.functions.requests import article_id_param
 from gazette.functions.tokens import signing_key
 from gazette.operators import approx, changes, engagement, lookups, quality, views
 from gazette.plans import replay as rp
-from gazette.plans import reports, roles, texts, traction
+from gazette.plans import caching, reports, roles, texts, traction, undo
 from gazette.plans import requests as rq
 from gazette.plans.close import close_period
+from gazette.plans.compaction import compact_log
 from gazette.plans.erasure import PEOPLE
 from gazette.plans.erasure import erase_users as erase
 from gazette.session import new_work_dir
@@ -142,6 +143,15 @@ def dedupe_reactions(spark, tables_dir):
     return write_table(clean, f"{out}/reactions")
 
 
+def repair_reactions(spark, tables_dir):
+    """Write the repaired vote table and a quarantine of the pairs set aside; return the former."""
+    t = _t(spark, tables_dir)
+    repaired, aside = quality.repair_reactions(t.reactions, tb.read_vote_history(spark, tables_dir), t.articles, t.accounts)
+    out = new_work_dir(spark, "reactions-repaired")
+    write_table(aside, f"{out}/quarantine")
+    return write_table(repaired, f"{out}/reactions")
+
+
 def reaction_anomalies(spark, tables_dir):
     t = _t(spark, tables_dir)
     return quality.reaction_anomalies(t.reactions, t.articles, t.accounts)
@@ -423,6 +433,30 @@ def vote_bursts(spark, tables_dir):
     return traction.vote_bursts(_replay(spark, tables_dir, single_use=True), tb.read_vote_history(spark, tables_dir))
 
 
+def voter_retention(spark, tables_dir):
+    return traction.voter_retention(_replay(spark, tables_dir, single_use=True), tb.read_vote_history(spark, tables_dir))
+
+
+def read_cache_hits(spark, tables_dir):
+    return caching.read_cache_hits(_replay(spark, tables_dir))
+
+
+def compact_request_log(spark, tables_dir):
+    compacted = compact_log(tb.read_raw_requests(spark, tables_dir), _replay(spark, tables_dir))
+    return write_table(compacted, new_work_dir(spark, "request-log-compacted"))
+
+
+def undo_accounts(spark, tables_dir, names: list[str] | None = None, out_dir: str | None = None):
+    """Write the tables as if ``names`` (default: who deleted most) had sent nothing, and return the articles that differ."""
+    whole = _replay(spark, tables_dir)
+    names = undo.busiest_deleter(whole) if names is None else names
+    restored = undo.without_accounts(_decoded(spark, tables_dir), whole, names)
+    out = out_dir or new_work_dir(spark, "undone")
+    tables = (write_table(restored.final_articles(), f"{out}/articles"), write_table(restored.final_reactions(), f"{out}/reactions"))
+    write_high_water(spark, whole.new_high_water(), f"{out}/id_counters")
+    return undo.changed_articles(tables, (whole.final_articles(), whole.final_reactions()))
+
+
 def role_revocation_impact(spark, tables_dir):
     t = _t(spark, tables_dir)
     return roles.role_revocation_impact(rq.decode_requests(t.raw_requests, signing_key(spark)), t.accounts, t.articles, t.high_water)

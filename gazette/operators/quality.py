@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazette.functions.text import nfc, strip_space
 from gazette.operators.views import DISLIKE, LIKE
 from gazette.schemas import REACTION_COLUMNS
+from gazette.session import cut_lineage
 
 PAIR = ["article_id", "username"]
 
@@ -29,6 +30,31 @@ def dedupe_reactions(reactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def repair_reactions(reactions: DataFrame, vote_history: DataFrame, articles: DataFrame,
+                     accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one clear vote per known voter and existing article, all rows of other pairs with the reason).
+
+    Rows that agree decide their pair's vote; where both votes occur, the latest vote in ``vote_history`` does
+    (``resolved``). The reason is the first that holds of orphan (no such article), unknown_voter, no_vote and
+    unclear. Values other than like and dislike are no votes.
+    """
+    is_vote = F.col("vote").isin(LIKE, DISLIKE)
+    votes = F.when(is_vote, F.col("vote"))
+    pairs = cut_lineage(reactions.groupBy(*PAIR).agg(F.min(votes).alias("low"), F.max(votes).alias("high")), "voter-pairs")
+    latest = (vote_history.where(is_vote).join(pairs.where("low < high").select(PAIR), PAIR, "left_semi")
+              .groupBy(*PAIR).agg(F.max_by("vote", F.struct("voted_at", "vote_id")).alias("latest")))
+    judged = (pairs.join(articles.select("article_id", F.lit(True).alias("article_exists")), "article_id", "left")
+              .join(accounts.select("username", F.lit(True).alias("account_exists")), "username", "left")
+              .join(latest, PAIR, "left"))
+    split = F.col("low") < F.col("high")
+    reason = (F.when(F.col("article_exists").isNull(), "orphan").when(F.col("account_exists").isNull(), "unknown_voter")
+              .when(F.col("low").isNull(), "no_vote").when(split & F.col("latest").isNull(), "unclear"))
+    judged = cut_lineage(judged.select(*PAIR, F.when(split, F.col("latest")).otherwise(F.col("low")).cast("int").alias("vote"),
+                                       split.alias("resolved"), reason.alias("reason")), "judged-pairs")
+    aside = reactions.join(judged.where("reason is not null").select(*PAIR, "reason"), PAIR)
+    return judged.where("reason is null").drop("reason"), aside.select(*REACTION_COLUMNS, "reason")
+
+
 def reaction_anomalies(reactions: DataFrame, articles: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per (pair, issue): repeated, orphan, bad_vote, unknown_voter, with the rows showing it."""
     per_pair = reactions.groupBy(*PAIR).agg(

@@ -199,9 +199,13 @@ class Replay:
 
 def judge_log(requests: DataFrame, articles: DataFrame, high_water: int,
               reactions: DataFrame | None = None, buckets: SeqBuckets | None = None,
-              materialise: bool = True, materialise_judged: bool | None = None) -> Replay:
+              materialise: bool = True, materialise_judged: bool | None = None,
+              issued: DataFrame | None = None) -> Replay:
     """Judge every decoded request against the article state at its seq.
 
+    ``issued`` (seq, new_id) names the article id of each create where ids are
+    already given out; otherwise creates are numbered above ``high_water``.
+
     ``materialise`` writes the decoded log and the lifetimes once to the
     shared folder (both feed several branches); ``materialise_judged``
     (default: same as ``materialise``) does the same for the judged log,
@@ -215,9 +219,11 @@ def judge_log(requests: DataFrame, articles: DataFrame, high_water: int,
     method = F.col("method")
 
     create_ok = (method == "POST") & valid & is_pub & F.col("content").isNotNull()
-    creates = dense_rank_by(req.where(create_ok).select("seq", "ts", "username", "content"),
-                            "seq", "create_rank", buckets)
-    creates = creates.withColumn("new_id", F.lit(high_water) + F.col("create_rank"))
+    creates = req.where(create_ok).select("seq", "ts", "username", "content")
+    if issued is None:
+        creates = dense_rank_by(creates, "seq", "create_rank", buckets).withColumn("new_id", F.lit(high_water) + F.col("create_rank"))
+    else:
+        creates = creates.join(issued, "seq")
     born = creates.select(F.col("new_id").alias("article_id"), whole_second(F.col("ts")).alias("published_at"),
                           "content", F.col("username").alias("author"), F.col("seq").alias("born_seq"))
     lives = articles.select(*ARTICLE_COLUMNS, F.lit(None).cast("bigint").alias("born_seq")).unionByName(born)

@@ -55,3 +55,22 @@ def vote_bursts(replay: Replay, vote_history: DataFrame) -> DataFrame:
     return (marked.groupBy("article_id", "hour")
             .agg(F.count("is_new").alias("new_voters"), new("likes").alias("new_likes"), new("dislikes").alias("new_dislikes"), F.sum("votes").alias("all_votes"))
             .where("new_voters > 0"))
+
+
+def voter_retention(replay: Replay, vote_history: DataFrame) -> DataFrame:
+    """For the voters whose first vote fell in ``cohort_week``, how many voted again in each later week.
+
+    Weeks start on Monday. Every cohort has a row for each week up to the last vote of all. Votes are cut down to
+    one row per voter and week first, so what is held of a voter is bounded by the number of weeks.
+    """
+    week = F.trunc(F.col("voted_at").cast("date"), "week")
+    voted = dated_votes(replay, vote_history).select("username", week.alias("week")).distinct()
+    voters = cut_lineage(voted.groupBy("username").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks")), "voter-weeks")
+    later = lambda end: (F.datediff(end, F.col("cohort_week")) / 7).cast("int")
+    active = (voters.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", later(F.col("week")).alias("weeks_later"))
+              .agg(F.count("*").alias("active")))
+    last = voters.agg(F.max(F.array_max("weeks"))).first()[0]
+    cohorts = voters.groupBy("cohort_week").agg(F.count("*").alias("voters"))
+    weeks = cohorts.select("cohort_week", F.explode(F.sequence(F.lit(0), later(F.lit(last).cast("date")))).alias("weeks_later"), "voters")
+    return (weeks.join(active, ["cohort_week", "weeks_later"], "left").fillna(0, ["active"])
+            .select("cohort_week", "weeks_later", "voters", "active"))
