@@ -62,11 +62,15 @@ def key_table(spark: SparkSession, key: bytes | str) -> DataFrame:
     return spark.createDataFrame([(0, inner, outer)], "__key_join INT, __ipad BINARY, __opad BINARY")
 
 
-def hmac_sha256_base64url(message: Column, ipad: Column, opad: Column) -> Column:
-    """Unpadded base64url of HMAC-SHA256(key, UTF-8 ``message``), from the padded keys."""
+def hmac_sha256(message: Column, ipad: Column, opad: Column) -> Column:
+    """HMAC-SHA256(key, UTF-8 ``message``), from the padded keys."""
     inner = F.unhex(F.sha2(F.concat(ipad, F.encode(message, "UTF-8")), 256))
-    mac = F.unhex(F.sha2(F.concat(opad, inner), 256))
-    return F.regexp_replace(F.translate(F.base64(mac), "+/", "-_"), "=+$", "")
+    return F.unhex(F.sha2(F.concat(opad, inner), 256))
+
+
+def base64url(data: Column) -> Column:
+    """Unpadded base64url of bytes, without the line breaks that Spark may put into long values."""
+    return F.translate(F.base64(data), "+/=\r\n", "-_")
 
 
 def base64url_decode(segment: Column) -> Column:
@@ -114,8 +118,8 @@ def with_token_columns(df: DataFrame, header_col: str, ts_col: str, key: bytes |
     three = F.col("__three")
     keyed = parsed.withColumn("__key_join", F.lit(0)).join(
         F.broadcast(key_table(df.sparkSession, key)), "__key_join")
-    expected = hmac_sha256_base64url(
-        F.concat_ws(".", F.get(F.col("__parts"), 0), F.get(F.col("__parts"), 1)), F.col("__ipad"), F.col("__opad"))
+    expected = base64url(hmac_sha256(
+        F.concat_ws(".", F.get(F.col("__parts"), 0), F.get(F.col("__parts"), 1)), F.col("__ipad"), F.col("__opad")))
     signed = keyed.select(
         "*",
         F.when(three, expected == F.get(F.col("__parts"), 2)).alias("__signed"),

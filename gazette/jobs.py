@@ -17,7 +17,7 @@ from gazette.functions.requests import article_id_param
 from gazette.functions.tokens import signing_key
 from gazette.operators import approx, changes, engagement, lookups, quality, views
 from gazette.plans import replay as rp
-from gazette.plans import caching, reports, roles, texts, traction, undo
+from gazette.plans import caching, masking, reports, roles, texts, traction, undo
 from gazette.plans import requests as rq
 from gazette.plans.close import close_period
 from gazette.plans.compaction import compact_log
@@ -474,6 +474,12 @@ def erase_users(spark, tables_dir, names: list[str] | None = None, out_dir: str
     return erase(tables, out_dir or new_work_dir(spark, "erased"), names)
 
 
+def masked_copy(spark, tables_dir, masking_key: bytes = b"demo-masking", new_key: bytes = b"demo-copy-signing", out_dir: str | None = None):
+    """Write a copy of all tables for testing and return its log. Pass secret keys of your own for a copy that leaves the team."""
+    tables = {name: tb.read_table(spark, tables_dir, name) for name in (*masking.NAMED, "id_counters", "raw_requests")}
+    return masking.masked_copy(tables, signing_key(spark), masking_key, new_key, out_dir or new_work_dir(spark, "masked"))
+
+
 # ---- streaming ------------------------------------------------------------------------
 # Each job streams the tables folder's raw_requests file to completion
 # (availableNow) with a fresh checkpoint and returns what the stream wrote.
