@@ -216,7 +216,8 @@ def resolve_roles(spark, tables_dir):
 def redact_request_log(spark, tables_dir):
     red = rq.redacted_log(tb.read_raw_requests(spark, tables_dir), signing_key(spark))
     out = new_work_dir(spark, "request-log-redacted")
-    red.withColumn("day", F.to_date("ts")).write.mode("errorifexists").partitionBy("day").parquet(out)
+    # Rows of a day meet in few tasks, as many as its size needs, so that days get few and large files.
+    red.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(out)
     return spark.read.parquet(out).select(*red.columns)
 
 
@@ -390,7 +391,7 @@ def caller_outcome_summary(spark, tables_dir):
 
 
 def vote_flip_rate_daily(spark, tables_dir):
-    return reports.vote_flip_rate_daily(_replay(spark, tables_dir, single_use=True))
+    return reports.vote_flip_rate_daily(_replay(spark, tables_dir))
 
 
 def author_role_drift(spark, tables_dir):

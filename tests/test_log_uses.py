@@ -138,3 +138,37 @@ def test_undo_accounts(spark, case, names):
     assert rows(spark.read.parquet(f"{out}/articles").select("article_id", "content")) == Counter((a, r["content"]) for a, r in restored.articles.items())
     assert rows(spark.read.parquet(f"{out}/reactions")) == restored.reaction_rows()
     assert rows(spark.read.parquet(f"{out}/id_counters")) == Counter([("article_id", case.service.high_water)])
+
+
+def test_feed_changes(spark, case):
+    given = model.Service(case.articles, case.reactions, case.high_water)
+    old, new = ({a: (row["content"], *service.counts(a)) for a, row in service.articles.items()} for service in (given, case.service))
+    want = Counter()
+    for a in old.keys() | new.keys():
+        status = "created" if a not in old else "deleted" if a not in new else "same" if old[a] == new[a] else "changed"
+        want[a, status, *old.get(a, (None,) * 3)[1:], *new.get(a, (None,) * 3)[1:]] += 1
+    assert rows(jobs.feed_changes(spark, case.tables)) == want
+
+
+def test_moderator_actions(spark, case):
+    authors = {a["article_id"]: a["author"] for a in case.articles} | {a: r["username"] for r, a in case.done("created")}
+    want = Counter((r["seq"], r["ts"], r["username"], a, authors[a], r["username"] is not None and r["username"] == authors[a])
+                   for r, a in case.done("deleted") if r["role"] == "moderator")
+    assert want and rows(jobs.moderator_actions(spark, case.tables)) == want
+
+
+def test_streamed_log_has_each_request_once(spark, case):
+    given = {r["seq"]: r for r in case.raw}
+    streamed = [r.asDict() for r in jobs.stream_dedupe_requests(spark, case.tables).collect()]
+    assert sorted(r["seq"] for r in streamed) == sorted(given) and all(r == given[r["seq"]] for r in streamed)
+
+
+def test_streamed_token_audit(spark, case):
+    found = {r["seq"]: model.audit(r["auth_header"], r["ts"], KEY) for r in case.raw}
+    want = Counter((seq, *(a[c] for c in ("auth_state", "username", "role", "exp"))) for seq, a in found.items())
+    assert rows(jobs.stream_token_audit(spark, case.tables)) == want
+
+
+def test_redacted_log_has_few_files_a_day(spark, case):
+    files = jobs.redact_request_log(spark, case.tables).inputFiles()
+    assert len(files) == len({r["ts"].date() for r in case.raw})
