@@ -86,3 +86,9 @@ def test_buckets_hold_equal_shares_of_uneven_values(spark, far):
     ordered = [r["b"] for r in sorted((r for r in found if r["seq"] is not None), key=lambda r: r["seq"])]
     assert ordered == sorted(ordered)
     assert max(ordered.count(b) for b in set(ordered)) <= 200
+
+
+def test_suffix_min_takes_no_frame_that_is_computed_anew_for_each_row(spark):
+    df = spark.createDataFrame(rows_with_hot_key(50), SCHEMA)
+    plan = suffix_min_by_seq(df, "seq", "value", "later_min")._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
