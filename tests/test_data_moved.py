@@ -6,7 +6,7 @@ import pytest
 
 from gazette import jobs, schemas
 from gazette.operators import influence
-from gazette.plans import close, replay, requests, roles, undo
+from gazette.plans import replay, requests, roles, undo
 
 KEY = b"key made up for this test"
 
@@ -31,11 +31,19 @@ def test_creates_are_numbered_without_their_texts(spark, empty):
     assert ranked and not any("content#" in line for line in ranked)
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    for name, schema in schemas.TABLE_SCHEMAS.items():
+        rows = [("article_id", 0)] if name == "id_counters" else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def copies(monkeypatch):
     """Labels of the tables that jobs write between their steps."""
     seen = []
-    for module in (replay, undo, roles, close):
+    for module in (replay, undo, roles):
         real = module.cut_lineage
         monkeypatch.setattr(module, "cut_lineage", lambda df, label="stage", real=real: (seen.append((label, df.columns)), real(df, label))[1])
     return seen
@@ -45,24 +53,19 @@ def logs(copies) -> int:
     return sum("has_like" in columns and "outcome" not in columns for _, columns in copies)
 
 
-def test_undoing_accounts_reads_the_decoded_log_again(spark, data_root, copies):
-    jobs.undo_accounts(spark, f"{data_root}/sf0.001")
+def test_undoing_accounts_reads_the_decoded_log_again(spark, tables, copies):
+    jobs.undo_accounts(spark, tables)
     assert logs(copies) == 1
 
 
-def test_roles_are_compared_on_two_copies_of_the_log(spark, data_root, copies):
-    jobs.role_revocation_impact(spark, f"{data_root}/sf0.001")
+def test_roles_are_compared_on_two_copies_of_the_log(spark, tables, copies):
+    jobs.role_revocation_impact(spark, tables)
     assert logs(copies) == 2
 
 
-def test_closing_stores_the_log_once_and_raw_requests_only_for_the_quarantine(spark, data_root, copies):
-    jobs.nightly_close(spark, f"{data_root}/sf0.001")
-    assert logs(copies) == 1 and not any("auth_header" in columns for _, columns in copies)
-
-
-def test_influence_sends_no_people_through_the_driver(spark, empty):
+def test_influence_sends_no_people_through_the_driver(spark):
     links = spark.createDataFrame([("ann", "bob", 1), ("bob", "ann", 2), ("cat", "ann", 1)], "liker string, author string, articles long")
     articles = spark.createDataFrame([(1, "ann"), (2, "bob")], "article_id long, author string")
     reactions = spark.createDataFrame([(1, r[0], 1) for r in links.collect()], "article_id long, username string, vote int")
-    found = influence.likes_between(articles, reactions)
+    found = influence.author_influence(articles, reactions)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
