@@ -16,7 +16,7 @@ TOLERANCE = 0.0005
 def likes_between(articles: DataFrame, reactions: DataFrame) -> DataFrame:
     """(liker, author, articles): how many of an author's articles someone else likes; repeated rows count once."""
     likes = cut_lineage(reactions.where(F.col("vote") == LIKE).select("article_id", F.col("username").alias("liker")).distinct(), "likes")
-    return (likes.join(articles.select("article_id", "author"), "article_id").groupBy("liker", "author")
+    return (likes.join(articles.select("article_id", "author").hint("merge"), "article_id").groupBy("liker", "author")
             .agg(F.count("*").alias("articles")))
 
 
@@ -41,16 +41,17 @@ def author_influence(articles: DataFrame, reactions: DataFrame, tolerance: float
     over 1, 2, 3, ... likes in a row. Each round adds one more step. The next steps shrink at least as fast as
     the slowest-shrinking person's last one, and at most as fast as the fastest's, which bounds what is still
     missing from both sides. Rounds end when these bounds lie within ``tolerance`` of the result for everyone.
+    Joins are by merging: as broadcasts, the people would pass through the driver in every round.
     """
     between = cut_lineage(likes_between(articles, reactions), "likes-between")
     links = between.where("liker <> author")
     given = links.groupBy("liker").agg(F.sum("articles").alias("given"))
     # Only steps that can go on matter to later rounds: those of people whom someone likes.
-    links = cut_lineage(links.join(given, "liker").select("liker", "author", (PASSED_ON * F.col("articles") / F.col("given")).alias("share")), "links")
+    links = cut_lineage(links.join(given.hint("merge"), "liker").select("liker", "author", (PASSED_ON * F.col("articles") / F.col("given")).alias("share")), "links")
     liked = links.groupBy("author").agg(F.count("*").alias("likers"), F.sum("share").alias("step"))
     state = cut_lineage(liked.select(F.col("author").alias("username"), "likers", (1 + F.col("step")).alias("total"), "step",
                                      F.col("step").alias("ratio")), "influence")
-    inner = cut_lineage(links.join(state.select(F.col("username").alias("liker")), "liker", "left_semi"), "inner-links")
+    inner = cut_lineage(links.join(state.select(F.col("username").alias("liker")).hint("merge"), "liker", "left_semi"), "inner-links")
     rounds = 0
     while True:
         rounds += 1
@@ -65,13 +66,13 @@ def author_influence(articles: DataFrame, reactions: DataFrame, tolerance: float
         worst = state.agg(F.max((most - least) / 2 / F.col("total"))).first()[0] or 0.0
         if worst <= tolerance:
             break
-        arrived = (inner.join(state.select(F.col("username").alias("liker"), "step"), "liker").groupBy(F.col("author").alias("username"))
+        arrived = (inner.join(state.select(F.col("username").alias("liker"), "step").hint("merge"), "liker").groupBy(F.col("author").alias("username"))
                    .agg(F.sum(F.col("share") * F.col("step")).alias("next")))
-        after = state.join(arrived, "username", "left").withColumn("next", F.coalesce("next", F.lit(0.0)))
+        after = state.join(arrived.hint("merge"), "username", "left").withColumn("next", F.coalesce("next", F.lit(0.0)))
         state = cut_lineage(after.select("username", "likers", (F.col("total") + F.col("next")).alias("total"), F.col("next").alias("step"),
                                          F.when(F.col("step") > 0, F.col("next") / F.col("step")).alias("ratio")), "influence")
     people = articles.select(F.col("author").alias("username")).unionByName(between.select(F.col("liker").alias("username"))).where("username is not null").distinct()
-    ranked = cut_lineage(people.join(state.select("username", "likers", middle.alias("total")), "username", "left").fillna(1.0, ["total"]).fillna(0, ["likers"]), "ranked")
+    ranked = cut_lineage(people.join(state.select("username", "likers", middle.alias("total")).hint("merge"), "username", "left").fillna(1.0, ["total"]).fillna(0, ["likers"]), "ranked")
     everyone = ranked.agg(F.sum("total")).first()[0]
     return ranked.select("username", (F.col("total") / F.lit(everyone)).alias("influence"), "likers")
 
