@@ -36,10 +36,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and one row of each document."""
-    first = near_duplicates(docs.select(_key(docs).alias("doc_id"), "text")).where("kept").select("doc_id")
-    kept = docs.join(first, _key(docs) == first["doc_id"], "left_semi")
-    other = kept.where("doc_id is null").dropDuplicates(["text"])
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(other)
+    first = near_duplicates(docs.select(_key(docs).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_document"))
+    kept = docs.withColumn("_document", _key(docs)).join(first.hint("merge"), "_document", "left_semi")
+    # Rows of a document already lie together, so texts move once.
+    return (kept.withColumn("_unnamed", F.when(F.col("doc_id").isNull(), F.col("text")))
+            .dropDuplicates(["_document", "_unnamed"]).select(docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

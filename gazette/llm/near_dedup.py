@@ -1,8 +1,12 @@
 """Find near-duplicate documents with MinHash and tensored banding.
 
 Ordinary banding needs fresh minhashes for every hash table. Here two small
-collections of band keys are computed, and each pair of a key from one and a key from the other
-makes a table: ``BANDS**2`` tables from ``2 * BANDS * ROWS`` minhashes.
+collections of band keys are computed, and a table pairs a key from one with a key from the other. Each key
+serves in ``len(STEPS)`` tables: ``BANDS * len(STEPS)`` tables from ``2 * BANDS * ROWS`` minhashes. They miss one
+in 2,000 pairs that share just 80 per cent; all ``BANDS**2`` pairs of keys would find hardly more.
+
+Tables that grow with the corpus are joined by merging, as compressed files look small enough to be sent
+through the driver long before they are.
 
 A bucket of a table never yields its pairs. Its members are compared with one of them, the
 leader: bits of their minhashes sort out most unlike texts, and links are confirmed on the full word sets. Buckets whose members then
@@ -29,8 +33,9 @@ from gazette.operators.graph import connected_components
 from gazette.operators.similarity import pairs_between_components
 from gazette.session import cut_lineage
 
-BANDS = 11
+BANDS = 14
 ROWS = 3
+STEPS = (0, 1, 4)  # key i of one collection meets keys i + step of the other
 LEADERS = 4  # that a group of near copies, which fills many buckets, gets in each round
 JOINED = 0.1  # share of links among a round's pairs from which on another round of leaders pays
 SIMILARITY = 80  # per cent of the union
@@ -146,10 +151,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     first = cut_lineage(sets.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("a", "doc_id").alias("a"),
                                                    F.min_by("b", "doc_id").alias("b"),
                                                    F.min_by("sketch", "doc_id").alias("sketch")), "sets")
-    keys = first.select("node", "b", F.posexplode("a").alias("i", "ka")).select(
-        "node", "i", "ka", F.posexplode("b").alias("j", "kb")).select("node", F.xxhash64("i", "j", "ka", "kb").alias("bucket"))
+    tables = [(i, (i + step) % BANDS) for i in range(BANDS) for step in STEPS]
+    keys = first.select("node", F.explode(F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.col("a")[i], F.col("b")[j]) for i, j in tables]))
+                        .alias("bucket")).repartition("bucket")  # moved once for both the leaders and the members
     leaders = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = cut_lineage(keys.join(leaders.select("bucket", "leader"), "bucket"), "buckets")
+    members = cut_lineage(keys.join(leaders.select("bucket", "leader").hint("merge"), "bucket"), "buckets")
 
     sketches = cut_lineage(first.select("node", "sketch"), "sketches")
 
@@ -161,9 +167,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-        pairs = (pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
-                 .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a"))
+        # Dealt by doc_id once, for both sides of the pairs.
+        texts = docs.join(wanted, "doc_id", "left_semi").repartition("doc_id").dropDuplicates(["doc_id"])
+        pairs = (pairs.join(texts.withColumnRenamed("doc_id", "b").hint("merge"), "b")
+                 .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")).hint("merge"), "a"))
         return cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
 
     def joined(parts: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -174,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     def place(members: DataFrame, parts: DataFrame | None) -> DataFrame:
         component = F.col("node")
         if parts is not None:
-            members, component = members.join(parts, "node", "left"), F.coalesce("component", "node")
+            members, component = members.join(parts.hint("merge"), "node", "left"), F.coalesce("component", "node")
         return cut_lineage(members.select("bucket", "node", component.alias("component")), "placed")
 
     parts, tried = None, None
@@ -199,30 +206,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
                                               F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("bucket", F.lit(LEADERS)), F.lit(turn))).alias("lead"))
                  .where("low < high").select("bucket", "lead"))
         again = cut_lineage(again, "leaders")
-        asked = alike(placed.join(again, "bucket").where("component != lead.component")
+        asked = alike(placed.join(again.hint("merge"), "bucket").where("component != lead.component")
                       .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
-                      ).join(tried, ["a", "b"], "left_anti")
+                      ).join(tried.hint("merge"), ["a", "b"], "left_anti")
 
     # The first leaders met all others of their buckets. Whoever else shares a bucket across components may still be linked.
     rest = place(members.where("node != leader"), parts)
     apart = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = cut_lineage(rest.join(apart, "bucket", "left_semi").select("node", "component").distinct(), "apart")
     if not rest.isEmpty():
-        shingles = docs.join(rest, F.col("doc_id") == F.col("node")).select("node", "component", "text").mapInArrow(
+        # Dealt anew, so that its rows and not its files decide how it is joined.
+        shingles = docs.join(rest.repartition("node"), F.col("doc_id") == F.col("node")).select("node", "component", "text").mapInArrow(
             _shingle_rows(width), "node long, component long, size long, shingle long")
         asked = alike(pairs_between_components(shingles, similarity / 100))
         if tried is not None:
-            asked = asked.join(tried, ["a", "b"], "left_anti")
+            asked = asked.join(tried.hint("merge"), ["a", "b"], "left_anti")
         links = confirmed(cut_lineage(asked, "candidates"))
         if not links.isEmpty():
             parts = joined(parts, links)
 
     nodes = first.select("digest", "node")
     if parts is not None:
-        nodes = nodes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
+        nodes = nodes.join(parts.hint("merge"), "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     else:
         nodes = nodes.select("digest", F.col("node").alias("component_id"))
     nodes = cut_lineage(nodes, "set-components")
-    rows = sets.select("doc_id", "n_shingles", "digest").join(nodes, "digest").select("doc_id", "n_shingles", "component_id")
+    rows = sets.select("doc_id", "n_shingles", "digest").join(nodes.hint("merge"), "digest").select("doc_id", "n_shingles", "component_id")
     alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rows.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
