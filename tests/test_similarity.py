@@ -8,8 +8,10 @@ import random
 import unicodedata
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from gazette.operators import recommend
 from gazette.operators.graph import voter_graph_components
 from gazette.operators.recommend import recommend_articles
 from gazette.operators.similarity import near_copy_groups, pairs_between_components
@@ -213,6 +215,23 @@ def test_heavy_publisher_gets_every_remaining_article(spark):
     assert len(wide) == 5 and all(r["article_id"] > 188 for r in wide)
 
 
+def test_best_items_match_all_products(spark, monkeypatch):
+    # Made up for the test: several blocks of users and items, lists of two lengths, one longer than there are good items.
+    monkeypatch.setattr(recommend, "USERS", 20)
+    monkeypatch.setattr(recommend, "ITEMS", 5000)
+    monkeypatch.setattr(recommend, "ITEM_BLOCKS", 1)
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(50, 4)).astype("f"), rng.normal(size=(11_000, 4)).astype("f")
+    lengths = [5 if u % 3 else 40 for u in range(50)]
+    rows = [(u, x.tolist(), n) for u, (x, n) in enumerate(zip(users, lengths, strict=True))]
+    got = recommend.best_items(spark.createDataFrame(rows, "id int, features array<float>, length int"),
+                               spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(items)], "id int, features array<float>")).toPandas()
+    assert len(got) <= 3 * sum(lengths) + 3  # no more than a list for each task
+    for u, n in enumerate(lengths):
+        found = got[got.uid == u].nlargest(n, "score")
+        assert found.iid.tolist() == np.argsort(-(items @ users[u]))[:n].tolist()
+
+
 def test_pairs_between_components_miss_no_link(spark):
     rng = random.Random(9)
     sets = {}
