@@ -10,9 +10,8 @@ match are sorted:
 2. Picks are counted with their surroundings, as far as a string through the pick can reach. Where
    all of that occurs twice, it is all repeated: exact copies end here, however many there are.
 3. What remains are picks with differing surroundings. They are sorted as suffixes, to the right and
-   to the left of the pick. Prefix hashes and binary search give the common
-   extension of two suffixes in logarithmic time; neighbours are then compared byte by byte, so a hash
-   collision cannot remove text. Strings that agree to both sides are repeated.
+   to the left of the pick, as rows of bytes that take little more memory than the text. Neighbours are
+   compared byte by byte, so a hash collision cannot remove text. Strings that agree to both sides are repeated.
 """
 
 from __future__ import annotations
@@ -88,69 +87,33 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Suffixes:
-    """Suffixes of ``data`` that begin at ``start`` and end after ``size`` bytes, sorted within groups."""
-
-    def __init__(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, group: np.ndarray):
-        self.data, self.start, self.size = data, start, size
-        self.hash = SpanHashes(data)
-        first = np.searchsorted(group, group)
-        self.order = self._sorted(first, np.searchsorted(group, group, "right") - first)
-        self.common = self._neighbours(first)
-
-    def _less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffix a comes before b; the shorter first, then the smaller number."""
-        x, y = self.start[a], self.start[b]
-        most = np.minimum(self.size[a], self.size[b])
-        low, high = np.zeros(len(a), np.int64), most.copy()
-        for _ in range(int(most.max(initial=0)).bit_length()):
-            middle = (low + high + 1) >> 1
-            same = self.hash(x, x + middle) == self.hash(y, y + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        inside = low < most
-        last = len(self.data) - 1
-        byte_x, byte_y = self.data[np.minimum(x + low, last)], self.data[np.minimum(y + low, last)]
-        shorter = (self.size[a] < self.size[b]) | ((self.size[a] == self.size[b]) & (a < b))
-        return np.where(inside & (byte_x != byte_y), byte_x < byte_y, shorter)
-
-    def _sorted(self, first: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Merge sort from below; all runs of a width are merged together."""
-        n = len(first)
-        order, place = np.arange(n), np.arange(n) - first
-        width = 1
-        while n and width < count.max():
-            run = place // width
-            begin = first + np.minimum((run ^ 1) * width, count)
-            end = first + np.minimum(((run ^ 1) + 1) * width, count)
-            low, high = begin.copy(), end.copy()
-            open_ = np.flatnonzero(low < high)
-            while len(open_):
-                middle = (low[open_] + high[open_]) >> 1
-                before = self._less(order[middle], order[open_])
-                low[open_[before]] = middle[before] + 1
-                high[open_[~before]] = middle[~before]
-                open_ = open_[low[open_] < high[open_]]
-            to = first + (run >> 1) * 2 * width + place % width + (low - begin)
-            merged = np.empty(n, np.int64)
-            merged[to] = order
-            order = merged
-            width *= 2
-        return order
-
-    def _neighbours(self, first: np.ndarray) -> np.ndarray:
-        """Bytes that each suffix in order shares with the one before it, compared byte by byte."""
+    """Suffixes of ``data`` that begin at ``start`` and have ``size`` bytes, at most ``LENGTH``, sorted within groups.
+
+    Read backwards with a ``step`` of -1. Each is a row of bytes: its group, its text padded with zeros, its size.
+    """
+
+    def __init__(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, group: np.ndarray, step: int = 1):
+        n, width = len(start), int(size.max(initial=0))
+        place = np.arange(width)
+        self.rows = np.zeros((n, 4 + width + 1), np.uint8)
+        self.rows[:, :4] = group.astype(">u4").view(np.uint8).reshape(n, 4)
+        self.rows[:, -1] = size + 1
+        for i in range(0, n, 4096):
+            at = np.clip(start[i:i + 4096, None] + step * place, 0, len(data) - 1)
+            self.rows[i:i + 4096, 4:-1] = data[at] * (place < size[i:i + 4096, None])
+        self.order = np.argsort(self.rows.view(f"S{4 + width + 1}").ravel(), kind="stable")
+        self.common = self._neighbours(size, width)
+
+    def _neighbours(self, size: np.ndarray, width: int) -> np.ndarray:
+        """Bytes that each suffix in order shares with the one before it in its group."""
         n = len(self.order)
         common = np.zeros(n, np.int64)
-        if not self.size.any():
-            return common
-        step = np.arange(int(self.size.max(initial=0)))
         for i in range(1, n, 4096):
-            here = np.arange(i, min(n, i + 4096))
-            a, b = self.order[here - 1], self.order[here]
-            most = np.minimum(self.size[a], self.size[b])
-            reach = lambda s: self.data[np.minimum(self.start[s][:, None] + step, len(self.data) - 1)]
-            same = (reach(a) == reach(b)) & (step < most[:, None])
-            common[here] = np.where(same.all(1), len(step), same.argmin(1))
-        common[first == np.arange(n)] = 0
+            a, b = self.order[i - 1:min(n, i + 4096) - 1], self.order[i:i + 4096]
+            same = self.rows[a] == self.rows[b]
+            same[:, -1] = False
+            shared = np.minimum(same[:, 4:].argmin(1), np.minimum(size[a], size[b]))
+            common[i:i + 4096] = np.where(same[:, :4].all(1), shared, -1)
         return common
 
     def classes(self, length: int) -> np.ndarray:
@@ -166,11 +129,11 @@ def repeated_ranges(gram: np.ndarray, around: list[bytes], left: np.ndarray, tim
     Rows that stand for several equal surroundings (``times``) only serve as partners.
     """
     data = np.frombuffer(b"".join(around), np.uint8)
-    sizes = np.array([len(x) for x in around], np.int64)
+    sizes = np.fromiter(map(len, around), np.int64, len(around))
     begin = np.cumsum(sizes) - sizes
     at, group = begin + left, np.searchsorted(np.unique(gram), gram)
     right = Suffixes(data, at, sizes - left, group)
-    back = Suffixes(data[::-1], len(data) - at, left.astype(np.int64), group)
+    back = Suffixes(data, at - 1, left.astype(np.int64), group, -1)
     found = np.zeros((len(gram), REACH + 3), bool)
     for before in range(REACH + 1):
         fits = np.flatnonzero((left >= before) & (sizes - left >= LENGTH - before))

@@ -1,8 +1,8 @@
 """Whole batches of text as numpy arrays: words, word hashes and substring hashes.
 
 The document operators read text in Arrow batches. Handling one Python object
-per word would dominate their run time, so a batch is cut into pieces of a few
-megabytes and each piece is treated as one byte array with document offsets.
+per word would dominate their run time, so a batch is cut into pieces of half a
+megabyte, whose arrays fit a small worker, and each piece is treated as one byte array with document offsets.
 
 A word is a maximal run of bytes outside space and 0x09-0x0D, after lower-casing
 A-Z. Hashes are polynomials modulo 2**64: ``prefix[e] - prefix[s]`` scaled by a
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
