@@ -42,13 +42,17 @@ BUFFERED = 4_000_000
 def _id_lookup(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """Word hash -> id, ``RARE`` outside the vocabulary; ids from 2 in the order of ``hashes``."""
     order = np.argsort(hashes)
-    ordered = hashes[order]
+    ordered = np.append(hashes[order], ~np.uint64(0))
+    found = np.append(order + 2, RARE)
+    first = np.searchsorted(hashes[order], np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))  # by the highest 18 bits
 
     def ids(asked: np.ndarray) -> np.ndarray:
-        if not len(ordered):
-            return np.zeros(len(asked), np.int64)
-        at = np.minimum(np.searchsorted(ordered, asked), len(ordered) - 1)
-        return np.where(ordered[at] == asked, order[at] + 2, RARE)
+        at = first[asked >> np.uint64(46)]
+        open_ = np.flatnonzero(ordered[at] < asked)
+        while len(open_):
+            at[open_] += 1
+            open_ = open_[ordered[at[open_]] < asked[open_]]
+        return np.where(ordered[at] == asked, found[at], RARE)
 
     return ids
 
@@ -148,8 +152,11 @@ def _publish(spark: SparkSession, trie: NgramTrie) -> str:
     return name
 
 
-def _extensions(name: str, hashes: Broadcast) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Keys ``context << 16 | word`` of all n-grams one word longer than the trie's, in a piece of texts."""
+def _extensions(name: str, hashes: Broadcast, frequent: int) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """Keys ``context << 16 | word`` of the n-grams one word longer than the trie's, in a piece of texts.
+
+    Left out are those that hold a rarer n-gram than the trie keeps, or a word with an id from ``frequent`` on.
+    """
     opened = []
 
     def keys(piece: pa.RecordBatch) -> np.ndarray:
@@ -158,8 +165,9 @@ def _extensions(name: str, hashes: Broadcast) -> Callable[[pa.RecordBatch], np.n
         trie, ids_of = opened
         words = words_of(piece.column("text"))
         tokens, _, begins = _with_ends(words.doc, ids_of(words.hash), piece.num_rows)
-        context = trie.nodes(tokens, begins)[-1][:-1]
-        known = (context >= 0) & ~begins[1:]
+        nodes, often = trie.nodes(tokens, begins)[-1], tokens < frequent
+        context = nodes[:-1]
+        known = (context >= 0) & (nodes[1:] >= 0) & often[:-1] & often[1:] & ~begins[1:]
         return context[known] << WORD_BITS | tokens[1:][known]
 
     return keys
@@ -223,9 +231,10 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, vocabular
 
     hashes = spark.sparkContext.broadcast(top)
     least = max(2, math.ceil(total * min_share))
+    frequent = 2 + int((top_n >= least).sum())
     name = _publish(spark, trie)
     for _ in range(1, order):
-        keys, n = _pairs(_sums(texts, _extensions(name, hashes)).where(F.col("n") >= least))
+        keys, n = _pairs(_sums(texts, _extensions(name, hashes, frequent)).where(F.col("n") >= least))
         counts = _add_level(trie, counts, keys, n)
         name = _publish(spark, trie)
 
@@ -237,10 +246,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, vocabular
     # Words outside the vocabulary are the exact way for the rest: a join by word, none of them frequent.
     in_class = max(rare_share, 1e-15)
     log_seen = F.log10((F.greatest(F.col("n") - F.lit(cut), F.lit(1e-9))) / F.lit(max(total, 1) * in_class))
-    rare = (scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-            .join(words, "key")
-            .groupBy("row").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"),
-                                   F.sum(F.col("times") * log_seen).alias("more")))
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
+            .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum(log_seen).alias("more")))
     found = F.coalesce("found", F.lit(0))
     known_end = F.lit(1 if n_texts else 0)
     return scored.join(rare, "row", "left").select(

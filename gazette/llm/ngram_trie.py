@@ -39,6 +39,7 @@ class EliasFano:
 
     def __init__(self, low_bits: int, low: np.ndarray, high: np.ndarray, ranks: np.ndarray):
         self.low_bits, self.low, self.high, self.ranks = low_bits, low, high, ranks
+        self.hints = np.searchsorted(ranks, np.arange(0, int(ranks[-1]) + 1, 64, dtype=np.uint32), "right") - 1  # word of each 64th number
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -59,25 +60,50 @@ class EliasFano:
         ranks = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)]).astype(np.uint32)
         return cls(bits, low, high, ranks)
 
-    def __getitem__(self, index: np.ndarray) -> np.ndarray:
-        """Values at an array of positions."""
-        index = index.astype(np.int64)
-        word = np.searchsorted(self.ranks, index.astype(np.uint32), "right") - 1
+    def _places(self, index: np.ndarray) -> np.ndarray:
+        """Where the one bits of the numbers at these positions lie."""
+        word = self.hints[index >> 6]
+        open_ = np.flatnonzero(self.ranks[word + 1] <= index)
+        for _ in range(4):
+            word[open_] += 1
+            open_ = open_[self.ranks[word[open_] + 1] <= index[open_]]
+        if len(open_):
+            word[open_] = np.searchsorted(self.ranks, index[open_].astype(np.uint32), "right") - 1
         bits, left = self.high[word], (index - self.ranks[word]).astype(np.uint8)
-        at = np.zeros(len(index), np.uint64)
+        at = np.zeros(len(index), np.uint8)
         for half in (32, 16, 8, 4, 2, 1):  # the position of the one bit with ``left`` ones below it
-            below = np.bitwise_count((bits >> at) & np.uint64((1 << half) - 1))
+            below = np.bitwise_count(bits & np.uint64((1 << half) - 1))
             skip = below <= left
-            left = np.where(skip, left - below, left)
-            at = np.where(skip, at + np.uint64(half), at)
-        high = (word.astype(np.uint64) << np.uint64(6)) + at - index.astype(np.uint64)
+            left -= below * skip
+            step = skip * np.uint8(half)
+            at += step
+            bits = bits >> step
+        return (word << 6) + at
+
+    def _values(self, index: np.ndarray, places: np.ndarray) -> np.ndarray:
+        high = places - index
         if not self.low_bits:
-            return high.astype(np.int64)
+            return high
         bit = index.astype(np.uint64) * np.uint64(self.low_bits)
         word, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
         low = self.low[word] >> shift
         low |= np.where(shift > 0, self.low[word + 1] << (np.uint64(64) - np.maximum(shift, np.uint64(1))), np.uint64(0))
-        return ((high << np.uint64(self.low_bits)) | (low & np.uint64((1 << self.low_bits) - 1))).astype(np.int64)
+        return (high << self.low_bits) | (low & np.uint64((1 << self.low_bits) - 1)).astype(np.int64)
+
+    def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        """Values at an array of positions."""
+        index = index.astype(np.int64)
+        return self._values(index, self._places(index))
+
+    def ranges(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values at an array of positions and at the positions after them."""
+        index = index.astype(np.int64)
+        places = self._places(index)
+        after = self.high[places >> 6] >> (places & 63).astype(np.uint64) >> np.uint64(1)
+        following = places + 1 + np.bitwise_count((after & (~after + np.uint64(1))) - np.uint64(1))
+        far = np.flatnonzero(after == 0)  # the next one bit is in another word
+        following[far] = self._places(index[far] + 1)
+        return self._values(index, places), self._values(index + 1, following)
 
 
 @dataclass
@@ -94,15 +120,17 @@ class Level:
         if not len(asked) or not len(self.words):
             return found
         context, word = context[asked], word[asked].astype(np.uint16)
-        low, end = self.starts[context], self.starts[context + 1]
-        high = end.copy()
-        open_ = np.flatnonzero(low < high)
+        low, end = self.starts.ranges(context)
+        open_ = np.flatnonzero(low < end)
+        first, last, wanted = low[open_], end[open_], word[open_]
         while len(open_):
-            middle = (low[open_] + high[open_]) >> 1
-            less = self.words[middle] < word[open_]
-            low[open_[less]] = middle[less] + 1
-            high[open_[~less]] = middle[~less]
-            open_ = open_[low[open_] < high[open_]]
+            for _ in range(3):  # finished searches stay as they are and are sorted out now and then
+                middle = (first + last) >> 1
+                less = (self.words[np.minimum(middle, len(self.words) - 1)] < wanted) & (first < last)
+                first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
+            low[open_] = first
+            going = np.flatnonzero(first < last)
+            open_, first, last, wanted = open_[going], first[going], last[going], wanted[going]
         hit = low < end
         hit[hit] = self.words[low[hit]] == word[hit]
         found[asked[hit]] = low[hit]
@@ -118,13 +146,14 @@ class NgramTrie:
     def nodes(self, ids: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
         """By level, the node of the n-gram that ends at each position, -1 where there is none.
 
-        ``begins`` marks the first word of each text; no n-gram reaches over it.
+        ``begins`` marks the first word of each text; no n-gram reaches over it. The trie has no
+        n-gram without the one that lacks its first word, so only words that end such a one are looked up.
         """
         out = [ids.astype(np.int64)]
         for level in self.levels:
             context = np.full(len(ids), -1, np.int64)
             context[1:] = out[-1][:-1]
-            context[begins] = -1
+            context[begins | (out[-1] < 0)] = -1
             out.append(level.find(context, ids))
         return out
 
@@ -161,7 +190,7 @@ class NgramTrie:
     @classmethod
     def open(cls, path: str) -> NgramTrie:
         """Map the file into memory; processes on one machine share its pages."""
-        raw = np.memmap(path, np.uint8, "r")
+        raw = np.asarray(np.memmap(path, np.uint8, "r"))
         size = int.from_bytes(raw[:8].tobytes(), "little")
         said = json.loads(raw[8:8 + size].tobytes())
         arrays = [raw[8 + size + at:8 + size + at + n * np.dtype(kind).itemsize].view(kind)

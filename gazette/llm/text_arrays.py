@@ -132,7 +132,7 @@ def words_of(texts: pa.Array, letters: np.ndarray = LOWER) -> Words:
     after[:-1] = ~inside[1:]
     start = np.flatnonzero(inside & (before | edge[:-1]))
     end = np.flatnonzero(inside & (after | edge[1:])) + 1
-    doc = np.searchsorted(offsets, start, "right") - 1
     first = np.searchsorted(start, offsets)
+    doc = np.repeat(np.arange(len(texts)), np.diff(first))
     hashes = mix(SpanHashes(data)(start, end)) if n else np.empty(0, np.uint64)
     return Words(data, start, end, doc, hashes, first)
