@@ -1,42 +1,46 @@
 """Score texts with an n-gram language model learned from the corpus.
 
-Tokens are the lower-cased words of a text and one end token. The model is
-an interpolated back-off model over a fixed vocabulary: the 65,534 most
-frequent words, the end token and one class for all other words. A word of that
-class costs the class's probability in its context times the word's share of the
-class, so every text gets a proper probability, unknown words included.
-
-Work that grows with the corpus stays in Spark: exact counts of all words and
-n-grams, and the join that looks up rare words. What each worker holds is bounded:
-an n-gram enters the trie when it makes up at least ``MIN_SHARE`` of all tokens,
-so a level has at most ``1 / MIN_SHARE`` entries however large the corpus is; the
-probability of the others flows into the back-off weights. Counting goes level by
-level: only n-grams whose context is in the trie are counted, as no other can be
-frequent enough.
+Tokens are the lower-cased words of a text and one end token. The model knows every
+word and n-gram of the training texts and mixes their shares with those of shorter ones:
+``P(w | context) = (1 - g) * count(context w) / count(context) + g * P(w | shorter context)``.
+``g`` falls with the context's count, as new words follow it ever more seldom.
+
+N-grams lie in two places, which only decides how they are found:
+
+- Those that make up at least ``MIN_SHARE`` of all tokens are in a trie, which each worker
+  maps into memory. A level has at most ``1 / MIN_SHARE`` of them however large the corpus is.
+- All others are counted in shards. Texts are taken in groups of a few megabytes. A group sends each
+  different n-gram that the trie lacks to its shard, as sorted hashes with the counts in the group's training texts,
+  and gets the counts in all training texts back in the same order. None of these n-grams is frequent, so shards are even.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import dataclass
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkFiles, TaskContext
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.ngram_trie import WORD_BITS, EliasFano, Level, NgramTrie, quantise, restore
-from gazette.llm.text_arrays import pieces, words_of
+from gazette.llm.text_arrays import mix, pieces, words_of
 from gazette.session import cut_lineage, new_work_dir
 
 ORDER = 3
 VOCABULARY = (1 << WORD_BITS) - 2
 MIN_SHARE = 2.0 ** -22
-DISCOUNT = 0.75
+DISCOUNT = 0.75  # left to shorter contexts by one seen once
+NOVELTY = 0.3  # how fast that share falls with the context's count
 RARE, END = 0, 1
+END_HASH = np.uint64(0x5851F42D4C957F2D)
 BUFFERED = 4_000_000
+GROUP_BYTES = 8 << 20
+SHARD_KEYS = 4_000_000
 
 
 def _id_lookup(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -96,30 +100,31 @@ def _pairs(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy(), table["n"].to_numpy()
 
 
+def _left_open(count: np.ndarray) -> np.ndarray:
+    """The share that contexts counted so often leave to shorter ones."""
+    return np.where(count > 0, DISCOUNT * np.maximum(count, 1) ** -NOVELTY, 1.0)
+
+
+def _mixed(n: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of n-grams counted ``n`` times after contexts counted ``context`` times."""
+    open_ = _left_open(context)
+    return (1 - open_) * n / np.maximum(context, 1) + open_ * lower
+
+
 def _add_level(trie: NgramTrie, counts: np.ndarray, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Append a level with n-grams ``context << 16 | word`` counted ``n`` times; returns their counts by node.
 
-    ``counts`` has those of the level above. The share that a context's kept words leave open,
-    by discount or because they are too rare, becomes its back-off weight.
+    ``counts`` has those of the level above.
     """
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     context, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-    share = (n - DISCOUNT) / counts[context]
-    open_ = 1 - np.bincount(context, share, minlength=len(counts))
-    backoff = quantise(np.log10(np.clip(open_, 1e-15, 1)))
-    if trie.levels:
-        trie.levels[-1].backoff = backoff
-    else:
-        trie.backoff = backoff
     lower = trie.prob[word]
     if trie.levels:  # the same n-gram without its first word is at least as frequent, so its level has it
-        last = trie.levels[-1]
-        lower = last.prob[_suffix(trie, context, word)]
-    prob = share + 10 ** (restore(backoff[context]) + restore(lower))
+        lower = trie.levels[-1].prob[_suffix(trie, context, word)]
+    prob = _mixed(n, counts[context], 10 ** restore(lower))
     starts = EliasFano.of(np.searchsorted(context, np.arange(len(counts) + 1)))
-    trie.levels.append(Level(starts, word.astype(np.uint16), quantise(np.log10(np.minimum(prob, 1))),
-                             np.zeros(len(word), np.uint16)))
+    trie.levels.append(Level(starts, word.astype(np.uint16), quantise(np.log10(np.minimum(prob, 1))), quantise(-np.log10(n))))
     return n
 
 
@@ -165,7 +170,7 @@ def _extensions(name: str, hashes: Broadcast, frequent: int) -> Callable[[pa.Rec
         trie, ids_of = opened
         words = words_of(piece.column("text"))
         tokens, _, begins = _with_ends(words.doc, ids_of(words.hash), piece.num_rows)
-        nodes, often = trie.nodes(tokens, begins)[-1], tokens < frequent
+        nodes, often = trie.nodes(tokens, begins)[-1], (tokens != RARE) & (tokens < frequent)
         context = nodes[:-1]
         known = (context >= 0) & (nodes[1:] >= 0) & often[:-1] & often[1:] & ~begins[1:]
         return context[known] << WORD_BITS | tokens[1:][known]
@@ -173,29 +178,147 @@ def _extensions(name: str, hashes: Broadcast, frequent: int) -> Callable[[pa.Rec
     return keys
 
 
-def _scorer(name: str, hashes: Broadcast, base: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, ids_of = NgramTrie.open(SparkFiles.get(name)), _id_lookup(hashes.value)
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+@dataclass
+class _Grams:
+    """The tokens of a piece of texts with the n-grams that end at each, by length."""
+
+    doc: np.ndarray
+    tokens: np.ndarray
+    nodes: list[np.ndarray]  # in the trie, -1 where it has none
+    hashes: list[np.ndarray]
+    inside: list[np.ndarray]  # whether the n-gram lies in one text
+    asked: list[np.ndarray]  # whether its count is in a shard
+
+
+def _grams(piece: pa.RecordBatch, trie: NgramTrie, ids_of: Callable[[np.ndarray], np.ndarray]) -> _Grams:
+    words = words_of(piece.column("text"))
+    tokens, doc, begins = _with_ends(words.doc, ids_of(words.hash), piece.num_rows)
+    word = np.full(len(tokens), END_HASH)
+    word[np.arange(len(words.doc)) + words.doc] = words.hash
+    nodes = trie.nodes(tokens, begins)
+    hashes, inside, asked = [word], [np.ones(len(tokens), bool)], [tokens == RARE]
+    for found in nodes[1:]:
+        longer, fits = np.zeros(len(tokens), np.uint64), ~begins
+        longer[1:] = mix(hashes[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:])
+        fits[1:] &= inside[-1][:-1]
+        hashes.append(longer)
+        inside.append(fits)
+        asked.append(fits & (found < 0))
+    return _Grams(doc, tokens, nodes, hashes, inside, asked)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(different hashes in order, how often each is from a training text); the lowest bit of a key says whether it is."""
+    keys = np.sort(keys)
+    known = keys >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]])[:len(known)])
+    trained = np.add.reduceat(keys & np.uint64(1), first) if len(first) else known
+    return known[first], trained
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Unsigned numbers in as many bytes each as the largest needs."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    width = packed[0]
+    out = np.zeros(((len(packed) - 1) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(packed, np.uint8, offset=1).reshape(width, -1).T
+    return out.view("<u8").ravel()
+
+
+class _Texts:
+    """What tasks need to find the n-grams of a group of texts."""
+
+    def __init__(self, name: str, hashes: Broadcast):
+        self.name, self.hashes, self.opened = name, hashes, None
+
+    def __call__(self, table: pa.Table) -> tuple[NgramTrie, list[tuple[pa.RecordBatch, _Grams]], np.ndarray]:
+        """(trie, pieces with their n-grams, keys of those that the trie lacks)."""
+        if self.opened is None:
+            self.opened = NgramTrie.open(SparkFiles.get(self.name)), _id_lookup(self.hashes.value)
+        found, keys = [], [np.empty(0, np.uint64)]
+        for batch in table.to_batches():
             for piece in pieces(batch):
-                docs = piece.num_rows
-                words = words_of(piece.column("text"))
-                ids = ids_of(words.hash)
-                tokens, doc, begins = _with_ends(words.doc, ids, docs)
-                rare = ids == RARE
-                n_rare = np.bincount(words.doc[rare], minlength=docs)
-                offsets = np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id").cast(pa.int64()),
-                    pa.array(np.arange(row, row + docs)),
-                    pa.array(np.bincount(doc, minlength=docs).astype(np.int64)),
-                    pa.array(n_rare.astype(np.int64)),
-                    pa.array(np.bincount(doc, base[1][tokens] - base[0], minlength=docs)),
-                    pa.array(np.bincount(doc, trie.log10(tokens, begins), minlength=docs)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(words.hash[rare].view(np.int64))),
-                ], ["doc_id", "row", "n_tokens", "n_rare", "base", "model", "rare"])
-                row += docs
+                grams = _grams(piece, *self.opened)
+                found.append((piece, grams))
+                trained = piece.column("training").to_numpy(zero_copy_only=False).astype(np.uint64)[grams.doc]
+                keys += [h[at] & ~np.uint64(1) | trained[at] for h, at in zip(grams.hashes, grams.asked, strict=True)]
+        return self.opened[0], found, np.concatenate(keys)
+
+
+def _asker(texts: _Texts, shards: int) -> Callable[[pa.Table], pa.Table]:
+    def ask(table: pa.Table) -> pa.Table:
+        keys, trained = _distinct(texts(table)[2])
+        shard = (keys >> np.uint64(31)) * np.uint64(shards) >> np.uint64(32)
+        used, first = np.unique(shard, return_index=True)
+        ends = [*first[1:].tolist(), len(keys)]
+        parts = [slice(a, b) for a, b in zip(first.tolist(), ends, strict=False)]
+        return pa.table({
+            "shard": pa.array(used.astype(np.int64)), "text_group": pa.array(np.full(len(used), table["text_group"][0].as_py())),
+            "keys": pa.array([pack_numbers(np.diff(keys[p], prepend=np.uint64(int(s) * (1 << 63) // shards))) for s, p in zip(used, parts, strict=False)], pa.binary()),
+            "n": pa.array([pack_numbers(trained[p]) for p in parts], pa.binary())})
+
+    return ask
+
+
+def _counter(shards: int) -> Callable[[pa.Table], pa.Table]:
+    def count(table: pa.Table) -> pa.Table:
+        """For each group of texts, its n-grams' counts in all groups."""
+        base = np.uint64(table["shard"][0].as_py() * (1 << 63) // shards)
+        keys = [np.cumsum(unpack_numbers(x.as_py())) + base for x in table["keys"]]
+        ends = np.cumsum([len(x) for x in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        n = np.concatenate([unpack_numbers(x.as_py()) for x in table["n"]])
+        sums = np.add.reduceat(n[order], first)
+        n[order] = np.repeat(sums, np.diff(first, append=len(keys)))
+        return pa.table({"shard": table["shard"], "text_group": table["text_group"],
+                         "n": pa.array([pack_numbers(x) for x in np.split(n, ends[:-1])], pa.binary())})
+
+    return count
+
+
+def _scorer(texts: _Texts, known: Broadcast, unigram: Callable[[np.ndarray], np.ndarray], size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        trie, found, keys = texts(table)
+        keys >>= np.uint64(1)
+        order = np.argsort(keys)
+        keys = keys[order]
+        times = np.diff(np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]), append=len(keys))
+        totals, answered, out = np.empty(len(keys)), 0, []
+        if len(keys):
+            totals[order] = np.repeat(np.concatenate([unpack_numbers(x.as_py()) for x in answers.sort_by("shard")["n"]]), times)
+        for piece, grams in found:
+            counts = []
+            for hashes, asked in zip(grams.hashes, grams.asked, strict=True):
+                counts.append(np.zeros(len(hashes)))
+                wanted = np.flatnonzero(asked)
+                counts[-1][wanted] = totals[answered:answered + len(wanted)]
+                answered += len(wanted)
+            vocabulary = ~grams.asked[0]
+            counts[0][vocabulary] = known.value[grams.tokens[vocabulary]]
+            prob, context = unigram(counts[0]), counts[0]
+            for depth, level in enumerate(trie.levels, 1):
+                hit, node = grams.nodes[depth] >= 0, grams.nodes[depth]
+                longer = np.flatnonzero(grams.asked[depth])
+                prob[longer] = _mixed(counts[depth][longer], context[longer - 1], prob[longer])
+                prob[hit] = 10 ** restore(level.prob[node[hit]])
+                context = counts[depth]
+                context[hit] = 10 ** -restore(level.rarity[node[hit]])
+            docs = piece.num_rows
+            per_text = lambda values: pa.array(np.bincount(grams.doc, values, minlength=docs))
+            out.append(pa.table({
+                "doc_id": piece.column("doc_id").cast(pa.int64()),
+                "n_tokens": per_text(None).cast(pa.int64()),
+                "n_known": per_text(counts[0] > 0).cast(pa.int64()),
+                "base_score": per_text(np.log10(counts[0] + 1) - math.log10(size)),
+                "score": per_text(np.log10(np.minimum(prob, 1)))}))
+        return pa.concat_tables(out)
 
     return score
 
@@ -207,52 +330,45 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, vocabular
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (the
     add-one unigram model's log10 probability) and score (this model's). Other columns are
     ignored. A NULL or empty text is the end token alone; repeated rows are scored each; without
-    training texts every word is unknown. An empty table gives no rows.
+    training texts every word is unknown. An empty table gives no rows. ``vocabulary`` and
+    ``min_share`` bound the trie; scores depend on them only by its rounding.
     """
     spark = docs.sparkSession
     texts = docs.where(training).select("text")
     words = cut_lineage(_sums(texts, lambda piece: words_of(piece.column("text")).hash), "lm-words")
     totals = words.agg(F.sum("n"), F.count("n"), F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).first()
-    n_texts = texts.count()
+    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    n_texts, n_bytes = (int(x or 0) for x in docs.agg(F.count_if("training"), F.sum(F.octet_length("text"))).first())
     n_words, types, once, twice = (int(x or 0) for x in totals)
     total, size = n_words + n_texts, types + (n_texts > 0)
     top, top_n = _pairs(words.orderBy(F.desc("n"), "key").limit(vocabulary))
     top = top.view(np.uint64)
+    counts = np.concatenate([[0, n_texts], top_n]).astype(np.int64)
 
-    # Level 1. Absolute discounting leaves the class of unseen words the mass of about one word in `once`.
+    # Absolute discounting leaves all unseen words together the mass of about one word in `once`.
     cut = once / (once + 2 * twice) if once else 0.5
-    unseen = cut * types / total if types else 0.5
-    seen = lambda n: np.maximum(n - cut, 1e-9) / max(total, 1)
-    rare_share = (n_words - int(top_n.sum()) - cut * (types - len(top))) / max(total, 1) + unseen
-    end_share = n_texts / total if types else 0.5
-    prob = np.concatenate([[rare_share, end_share], seen(top_n)])
-    trie = NgramTrie(quantise(np.log10(np.maximum(prob, 1e-15))), np.zeros(len(prob), np.uint16), [])
-    counts = np.concatenate([[max(1, n_words - int(top_n.sum())), max(1, n_texts)], top_n]).astype(np.int64)
+    unseen = cut * size / total if total else 0.5
+
+    def unigram(n: np.ndarray) -> np.ndarray:
+        return np.where(n > 0, np.maximum(n - cut, 1e-9) / max(total, 1), max(unseen, 1e-15))
 
+    trie = NgramTrie(quantise(np.log10(unigram(counts))), [])
     hashes = spark.sparkContext.broadcast(top)
     least = max(2, math.ceil(total * min_share))
     frequent = 2 + int((top_n >= least).sum())
-    name = _publish(spark, trie)
+    name, level = _publish(spark, trie), counts
     for _ in range(1, order):
         keys, n = _pairs(_sums(texts, _extensions(name, hashes, frequent)).where(F.col("n") >= least))
-        counts = _add_level(trie, counts, keys, n)
+        level = _add_level(trie, level, keys, n)
         name = _publish(spark, trie)
 
-    base = [math.log10(total + size + 1), np.log10(np.concatenate([[1, n_texts + 1], top_n + 1]))]
-    scored = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _scorer(name, hashes, base),
-        "doc_id long, row long, n_tokens long, n_rare long, base double, model double, rare array<long>"),
-        "lm-scores")
-    # Words outside the vocabulary are the exact way for the rest: a join by word, none of them frequent.
-    in_class = max(rare_share, 1e-15)
-    log_seen = F.log10((F.greatest(F.col("n") - F.lit(cut), F.lit(1e-9))) / F.lit(max(total, 1) * in_class))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
-            .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum(log_seen).alias("more")))
-    found = F.coalesce("found", F.lit(0))
-    known_end = F.lit(1 if n_texts else 0)
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - 1 + known_end - F.col("n_rare") + found).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("model") + F.coalesce("more", F.lit(0.0))
-         + (F.col("n_rare") - found) * F.lit(math.log10(min(1.0, unseen / in_class)))).alias("score"))
+    # Rows with one key have one text, so a group is the same whenever it is read.
+    groups, shards = -(-n_bytes // GROUP_BYTES) or 1, -(-n_bytes // (3 * SHARD_KEYS)) or 1
+    grouped = docs.withColumn("text_group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).groupBy("text_group")
+    found = _Texts(name, hashes)
+    answers = (grouped.applyInArrow(_asker(found, shards), "shard long, text_group long, keys binary, n binary")
+               .groupBy("shard").applyInArrow(_counter(shards), "shard long, text_group long, n binary"))
+    scored = grouped.cogroup(answers.groupBy("text_group")).applyInArrow(
+        _scorer(found, spark.sparkContext.broadcast(counts), unigram, total + size + 1),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -8,10 +8,10 @@ context, the words seen after each node of the level above:
   a node plus the low bits.
 - ``words``: the 16-bit word ids, ascending within a context. A query is a successor
   search within its context's own range.
-- ``prob`` and ``backoff``: log10 values in steps of 1/4096, 16 bits each.
+- ``prob`` and ``rarity``: log10 of an n-gram's probability and of one by its count, in steps of 1/4096, 16 bits each.
 
 A node found for one n-gram is the context of the next word's longer n-gram, so
-a text is scored left to right with one search a word and level.
+a text is read left to right with one search a word and level.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ class Level:
     starts: EliasFano
     words: np.ndarray
     prob: np.ndarray
-    backoff: np.ndarray
+    rarity: np.ndarray
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Nodes for (context node, word) pairs; -1 where the pair is unknown or the context is -1."""
@@ -138,10 +138,10 @@ class Level:
 
 
 class NgramTrie:
-    """Back-off model over word ids; ``prob`` and ``backoff`` are level 1, ``levels`` the deeper ones."""
+    """N-grams over word ids; ``prob`` is level 1, ``levels`` the deeper ones."""
 
-    def __init__(self, prob: np.ndarray, backoff: np.ndarray, levels: list[Level]):
-        self.prob, self.backoff, self.levels = prob, backoff, levels
+    def __init__(self, prob: np.ndarray, levels: list[Level]):
+        self.prob, self.levels = prob, levels
 
     def nodes(self, ids: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
         """By level, the node of the n-gram that ends at each position, -1 where there is none.
@@ -157,27 +157,12 @@ class NgramTrie:
             out.append(level.find(context, ids))
         return out
 
-    def log10(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word given the words before it in its text."""
-        nodes = self.nodes(ids, begins)
-        score = restore(self.prob[nodes[0]])
-        for depth, level in enumerate(self.levels):
-            context = np.full(len(ids), -1, np.int64)
-            context[1:] = nodes[depth][:-1]
-            context[begins] = -1
-            table = self.backoff if depth == 0 else self.levels[depth - 1].backoff
-            known = context >= 0
-            score[known] += restore(table[context[known]])
-            hit = nodes[depth + 1] >= 0
-            score[hit] = restore(level.prob[nodes[depth + 1][hit]])
-        return score
-
     # ---- one file ----
 
     def to_bytes(self) -> bytes:
-        arrays = [self.prob, self.backoff]
+        arrays = [self.prob]
         for x in self.levels:
-            arrays += [x.starts.low, x.starts.high, x.starts.ranks, x.words, x.prob, x.backoff]
+            arrays += [x.starts.low, x.starts.high, x.starts.ranks, x.words, x.prob, x.rarity]
         head, at = [], 0
         for a in arrays:
             head.append([a.dtype.str, len(a), at])
@@ -196,5 +181,5 @@ class NgramTrie:
         arrays = [raw[8 + size + at:8 + size + at + n * np.dtype(kind).itemsize].view(kind)
                   for kind, n, at in said["arrays"]]
         levels = [Level(EliasFano(bits, *arrays[i:i + 3]), *arrays[i + 3:i + 6])
-                  for bits, i in zip(said["low_bits"], range(2, len(arrays), 6), strict=True)]
-        return cls(arrays[0], arrays[1], levels)
+                  for bits, i in zip(said["low_bits"], range(1, len(arrays), 6), strict=True)]
+        return cls(arrays[0], levels)
