@@ -24,6 +24,7 @@ from functools import reduce
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ LEADERS = 4  # that a group of near copies, which fills many buckets, gets in ea
 JOINED = 0.1  # share of links among a round's pairs from which on another round of leaders pays
 SIMILARITY = 80  # per cent of the union
 PLANES = 6  # bits kept of each of 64 minhashes, the k-th bits of all in the k-th number of a sketch
+FILTER_BITS = 1 << 26
 SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch array<long>"
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, 2 * BANDS * ROWS, 1), dtype=np.uint64)
@@ -136,6 +138,28 @@ def _shingle_rows(width: int):
     return rows
 
 
+def rows_perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in the one column of ``ids``, and few others.
+
+    A join that moves texts would move them all to find these. Here a bitmap of the ids' hashes, of
+    a fixed size, goes to the texts. More ids than it has room for only let more others through.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS)) + 1
+    marked = (ids.select(place(ids[ids.columns[0]]).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow())
+    bitmap = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(marked["part"].to_pylist(), marked["bits"].to_pylist(), strict=True):
+        bitmap[part - 1] = np.frombuffer(bits, np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where(is_marked(place(docs["doc_id"])))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """Component of each row of ``docs`` (doc_id, text; others ignored) under near-duplicate links.
 
@@ -167,8 +191,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        near = rows_perhaps_among(docs, wanted)
         # Dealt by doc_id once, for both sides of the pairs.
-        texts = docs.join(wanted, "doc_id", "left_semi").repartition("doc_id").dropDuplicates(["doc_id"])
+        texts = near.join(wanted, "doc_id", "left_semi").repartition("doc_id").dropDuplicates(["doc_id"])
         pairs = (pairs.join(texts.withColumnRenamed("doc_id", "b").hint("merge"), "b")
                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")).hint("merge"), "a"))
         return cut_lineage(pairs.select("a", "b", "text", "other").mapInArrow(_confirm(width, similarity), "a long, b long"), "confirmed")
@@ -216,7 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     rest = cut_lineage(rest.join(apart, "bucket", "left_semi").select("node", "component").distinct(), "apart")
     if not rest.isEmpty():
         # Dealt anew, so that its rows and not its files decide how it is joined.
-        shingles = docs.join(rest.repartition("node"), F.col("doc_id") == F.col("node")).select("node", "component", "text").mapInArrow(
+        shingles = rows_perhaps_among(docs, rest.select("node")).join(rest.repartition("node"), F.col("doc_id") == F.col("node")).select("node", "component", "text").mapInArrow(
             _shingle_rows(width), "node long, component long, size long, shingle long")
         asked = alike(pairs_between_components(shingles, similarity / 100))
         if tried is not None:
